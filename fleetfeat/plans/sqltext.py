@@ -36,5 +36,5 @@ SELECT * FROM (
 ) WHERE t IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY Machine_ID, t ORDER BY _timestamp DESC,
   timestamp DESC, Cycle_Phase_ID DESC NULLS LAST,
-  {', '.join(f'{s} DESC NULLS LAST' for s in SENSORS)}, is_anomaly DESC NULLS LAST) = 1
+  {', '.join(f'{s} DESC NULLS LAST' for s in SENSORS)}, is_anomaly DESC NULLS LAST, _key DESC NULLS LAST) = 1
 """
