@@ -67,9 +67,10 @@ def missing_features(names: list[str]) -> Column:
 
 
 def alert_headline(machine_id, score) -> Column:
-    """'Investigate anomaly for machine M_0042. Score: -0.612.'"""
-    return F.format_string("Investigate anomaly for machine %s. Score: %.3f.",
-                           _col(machine_id), _col(score))
+    """'Investigate anomaly for machine M_0042. Score: -0.612.'; null if either part is."""
+    m, s = _col(machine_id), _col(score)
+    return F.when(m.isNotNull() & s.isNotNull(),
+                  F.format_string("Investigate anomaly for machine %s. Score: %.3f.", m, s))
 
 
 def alert_query(machine_id) -> Column:
