@@ -92,3 +92,52 @@ def test_push_modes_and_idempotent_retry(spark, tmp_path):
     assert only.online_table(spark).count() == rows.select("Machine_ID").distinct().count()
     with pytest.raises(ValueError):
         FeaturePusher(str(tmp_path / "x"), "Machine_ID", "timestamp", [], "nowhere")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_replay_messages_match_sql(spark, folder):
+    path = tables_dir(folder)
+    assert_same(J.stream_replay(spark, path), J.STREAM_REPLAY_SQL, path)
+
+
+def test_replay_delivers_in_order_and_resumes(spark, tmp_path):
+    from fleetfeat.streaming.replay import deliver, replay_messages, write_messages
+    raw = spark.read.parquet(tables_dir("sf0.001") + "/telemetry_raw.parquet").limit(200)
+    msgs = str(tmp_path / "msgs")
+    write_messages(replay_messages(raw, 25), msgs)
+    seen = []
+
+    def sink(df, batch_id):
+        seen.append((batch_id, sorted(r.seq for r in df.select("seq").collect())))
+
+    deliver(spark, msgs, sink, str(tmp_path / "ck"), per_batch=25)
+    flat = [s for _, seqs in seen for s in seqs]
+    total = spark.read.parquet(msgs).count()
+    assert flat == list(range(total))
+    assert all(len(seqs) == 25 for _, seqs in seen[:-1])
+
+
+def test_stream_scoring_records(spark):
+    path = tables_dir("odd")
+    preds = J.stream_scoring(spark, path)
+    n = spark.read.parquet(path + "/telemetry_raw.parquet").count()
+    assert preds.count() == n
+    ok = preds.where("error IS NULL")
+    assert ok.where("anomaly_score IS NULL OR numeric_id IS NULL").count() == 0
+    assert ok.where("anomaly_score >= 0 OR anomaly_score < -1").count() == 0
+    assert preds.where("error IS NOT NULL AND anomaly_score IS NOT NULL").count() == 0
+    assert preds.select("model_uri").distinct().count() == 1
+    assert ok.where(F.col("machine_id").rlike("^M_[0-9]{4,}$")).count() == ok.count()
+
+
+def test_daily_batch_rerun_replaces_days(spark, tmp_path):
+    from fleetfeat.plans import features as FE
+    path = tables_dir("sf0.01")
+    raw = path + "/telemetry_raw.parquet"
+    first = FE.run_daily_batch(spark, raw, str(tmp_path / "view"), str(tmp_path / "online")).count()
+    b = FE.run_daily_batch(spark, raw, str(tmp_path / "view"), str(tmp_path / "online"))
+    assert b.count() == first
+    assert_same(b, FE.DAILY_BATCH_FEATURES_SQL, path)
+    from fleetfeat.operators.online import read_current
+    online = read_current(spark, str(tmp_path / "online" / "online"))
+    assert online.count() == b.select("Machine_ID").distinct().count()
