@@ -67,3 +67,20 @@ def week_start(ts) -> Column:
 def seconds_between(later, earlier) -> Column:
     """Difference of two instants in seconds, as double, microsecond exact."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1e6)
+
+
+# Duration units accepted in feature configuration, singular and plural.
+DURATION_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def duration_seconds(text: str) -> int:
+    """'10 minutes' -> 600.  The form is '<integer> <unit>' with unit second,
+    minute, hour or day (plural allowed); anything else is an error."""
+    parts = str(text).strip().split()
+    if len(parts) != 2 or not parts[0].isdigit():
+        raise ValueError(f"duration must look like '10 minutes', got {text!r}")
+    unit = parts[1].lower()
+    unit = unit[:-1] if unit.endswith("s") else unit
+    if unit not in DURATION_UNITS:
+        raise ValueError(f"unknown duration unit in {text!r}")
+    return int(parts[0]) * DURATION_UNITS[unit]
