@@ -15,7 +15,7 @@ from fleetfeat.functions.telemetry import SENSORS, imbalance_ratio, nan_to_null
 from fleetfeat.functions.time import parse_event_time, seconds_between, utc_day
 from fleetfeat.operators.dedupe import latest_by
 from fleetfeat.operators.gaps import coverage
-from fleetfeat.operators.stats import column_profile, exact_percentile
+from fleetfeat.operators.stats import column_profile, exact_quantiles, join_on_groups
 from fleetfeat.plans import sqltext as S
 from fleetfeat.sources.tables import load, telemetry
 
@@ -235,8 +235,9 @@ def phase_imbalance_profile(spark: SparkSession, tables: str) -> DataFrame:
     r = F.col("ratio")
     g = df.groupBy("Cycle_Phase_ID").agg(
         F.count(F.lit(1)).alias("rows"), F.count(r).alias("valued"),
-        F.avg(r).alias("ratio_mean"), exact_percentile(r, 0.95).alias("ratio_p95"),
-        F.count_if(r > 0.05).alias("_high"))
+        F.avg(r).alias("ratio_mean"), F.count_if(r > 0.05).alias("_high"))
+    g = join_on_groups(g, exact_quantiles(df, ["Cycle_Phase_ID"], "ratio", [("ratio_p95", 0.95)]),
+                       ["Cycle_Phase_ID"])
     g = g.withColumn("high_share", F.try_divide(F.col("_high").cast("double"), F.col("valued")))
     return _with_phase_name(spark, tables, g).select(
         "Cycle_Phase_ID", "phase_name", "rows", "valued", "ratio_mean", "ratio_p95", "high_share")
@@ -277,10 +278,11 @@ def late_arrival_report(spark: SparkSession, tables: str) -> DataFrame:
     df = parsed_telemetry(spark, tables, "t").withColumn(
         "delay", seconds_between("_timestamp", "t"))
     d = F.col("delay")
-    return df.groupBy("Machine_ID").agg(
+    g = df.groupBy("Machine_ID").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(d > 120).alias("late_2min"),
-        F.max(d).alias("max_delay_s"), exact_percentile(d, 0.99).alias("p99_delay_s"),
-    ).select("Machine_ID", "rows", "late_2min",
+        F.max(d).alias("max_delay_s"))
+    g = join_on_groups(g, exact_quantiles(df, ["Machine_ID"], "delay", [("p99_delay_s", 0.99)]), ["Machine_ID"])
+    return g.select("Machine_ID", "rows", "late_2min",
              (F.col("late_2min") / F.col("rows")).alias("late_share"),
              "max_delay_s", "p99_delay_s")
 

@@ -60,3 +60,18 @@ def test_small_column_helpers(spark):
     assert check_schema(df, ["Machine_ID", "phase", "v", "is_anomaly"]) == (True, [])
     assert check_schema(df, ["Machine_ID", "v"])[0] is False
     assert df.select(case_by("phase", {"a": "Idle"}, "other")).first()[0] == "Idle"
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+    from fleetfeat.operators.stats import exact_quantiles
+    rng = np.random.default_rng(1)
+    rows = [("a", float(x)) for x in rng.normal(size=1001)] + [("b", float(x)) for x in rng.normal(size=10)]
+    rows += [("c", 3.0), ("b", None), (None, 1.0), (None, 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    qs = [("p01", 0.01), ("p50", 0.5), ("p99", 0.99), ("p100", 1.0)]
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs).collect()}
+    for g in ("a", "b", "c", None):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        for name, q in qs:
+            assert abs(got[g][name] - np.quantile(vals, q)) < 1e-12
