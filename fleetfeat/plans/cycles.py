@@ -76,3 +76,33 @@ SELECT Machine_ID, CAST(session_no AS BIGINT) AS session_no, timezone('UTC', min
   max({S.nan_null('Vibration_mm_s')}) AS max_vibration, avg({S.imbalance()}) AS mean_imbalance
 FROM s GROUP BY Machine_ID, session_no
 """
+
+
+def phase_transition_counts(spark: SparkSession, tables: str, gap_s: float = GAP_S) -> DataFrame:
+    """Per machine and UTC day: how often each phase follows each other phase
+    between consecutive readings of one cycle (at most ``gap_s`` apart)."""
+    from fleetfeat.functions.time import utc_day
+    from fleetfeat.operators.gaps import with_previous
+    readings = deduped_readings(parsed_telemetry(spark, tables)).select(
+        "Machine_ID", "event_time", "Cycle_Phase_ID")
+    r = with_previous(readings, "Machine_ID", "event_time", ["Cycle_Phase_ID"])
+    within = (F.unix_micros("event_time") - F.unix_micros("prev_event_time")) <= F.lit(int(gap_s * 1_000_000))
+    changed = ~F.col("Cycle_Phase_ID").eqNullSafe(F.col("prev_Cycle_Phase_ID"))
+    moves = r.where(F.col("prev_event_time").isNotNull() & within & changed)
+    return moves.groupBy("Machine_ID", utc_day("event_time").alias("day"),
+                         F.col("prev_Cycle_Phase_ID").alias("from_phase"),
+                         F.col("Cycle_Phase_ID").alias("to_phase")).agg(
+        F.count(F.lit(1)).alias("transitions"))
+
+
+PHASE_TRANSITION_COUNTS_SQL = f"""
+WITH r AS ({S.DEDUPED_READINGS}),
+p AS (SELECT Machine_ID, t, Cycle_Phase_ID,
+        lag(t) OVER w AS pt, lag(Cycle_Phase_ID) OVER w AS pp
+      FROM r WINDOW w AS (PARTITION BY Machine_ID ORDER BY t, Cycle_Phase_ID NULLS FIRST))
+SELECT Machine_ID, CAST(timezone('UTC', t) AS DATE) AS day, pp AS from_phase, Cycle_Phase_ID AS to_phase,
+  count(*) AS transitions
+FROM p WHERE pt IS NOT NULL AND epoch_us(t) - epoch_us(pt) <= {GAP_S * 1_000_000}
+  AND Cycle_Phase_ID IS DISTINCT FROM pp
+GROUP BY ALL
+"""

@@ -22,3 +22,18 @@ def test_sessions_cross_block_boundaries(spark):
     got = sorted((r.k, r.t, r.session_no) for r in C.sessions(df, "k", "t", 60, block_seconds=120).collect())
     assert [g[2] for g in got if g[0] == 1] == [1, 1, 1, 2, 2, 2, 3]
     assert [g[2] for g in got if g[0] == 2] == [1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_phase_transitions_match_sql(spark, folder):
+    path = tables_dir(folder)
+    assert_same(C.phase_transition_counts(spark, path), C.PHASE_TRANSITION_COUNTS_SQL, path)
+
+
+def test_previous_row_across_empty_blocks(spark):
+    from fleetfeat.operators.gaps import with_previous
+    base = dt.datetime(2025, 3, 3, 0, 0)
+    secs = [0, 10, 500, 5000, 5001]
+    df = spark.createDataFrame([(1, base + dt.timedelta(seconds=s), s) for s in secs], "k long, t timestamp, v long")
+    got = sorted((r.v, r.prev_v) for r in with_previous(df, "k", "t", ["v"], block_seconds=100).collect())
+    assert got == [(0, None), (10, 0), (500, 10), (5000, 500), (5001, 5000)]
