@@ -254,14 +254,22 @@ LEFT JOIN cycle_phases p ON p.Cycle_Phase_ID = g.Cycle_Phase_ID
 
 
 # ----------------------------------------------- approx_distinct_readings_daily
-def approx_distinct_readings_daily(spark: SparkSession, tables: str, rsd: float = 0.02) -> DataFrame:
-    """Per UTC day: rows, estimated machines and machine-seconds (HyperLogLog++)."""
+def approx_distinct_readings_daily(spark: SparkSession, tables: str, lg_entries: int = 14) -> DataFrame:
+    """Per UTC day: rows, estimated machines and machine-seconds.
+
+    Theta sketches with 2^lg_entries nominal entries: exact while a day has
+    fewer distinct values than that, relative standard error about
+    1 / sqrt(2^lg_entries) beyond, and mergeable across days for dashboards.
+    """
     df = parsed_telemetry(spark, tables, "t")
     sec = F.floor(F.unix_micros("t") / F.lit(1_000_000))
-    return df.groupBy(utc_day("t").alias("day")).agg(
+    pair = F.concat(F.col("Machine_ID").cast("string"), F.lit("|"), sec.cast("string"))
+    g = df.groupBy(utc_day("t").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("Machine_ID", rsd).alias("machines"),
-        F.approx_count_distinct(F.struct(F.col("Machine_ID"), sec), rsd).alias("machine_seconds"))
+        F.theta_sketch_agg("Machine_ID", lg_entries).alias("_m"),
+        F.theta_sketch_agg(pair, lg_entries).alias("_ms"))
+    return g.select("day", "rows", F.theta_sketch_estimate("_m").cast("bigint").alias("machines"),
+                    F.theta_sketch_estimate("_ms").cast("bigint").alias("machine_seconds"))
 
 
 APPROX_DISTINCT_READINGS_DAILY_SQL = f"""

@@ -30,7 +30,7 @@ def test_report_matches_sql(spark, job, sql, folder):
     assert_same(job(spark, path), sql, path)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_approx_distinct_within_bound(spark, folder):
     path = tables_dir(folder)
     got = {r["day"]: r for r in R.approx_distinct_readings_daily(spark, path).collect()}
