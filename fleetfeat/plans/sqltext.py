@@ -1,4 +1,4 @@
-"""Fragments for the DuckDB reference SQL that states what some jobs return."""
+"""Fragments for the DuckDB expected-result SQL that states what some jobs return."""
 
 from fleetfeat.functions.telemetry import SENSORS
 

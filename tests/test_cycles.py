@@ -1,4 +1,4 @@
-"""Washing-cycle sessions against reference SQL and a hand-built case."""
+"""Washing-cycle sessions against expected-result SQL and a hand-built case."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Streaming jobs against batch reference SQL, plus restart and push properties."""
+"""Streaming jobs against batch expected-result SQL, plus restart and push properties."""
 
 import os
 

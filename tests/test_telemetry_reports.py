@@ -1,4 +1,4 @@
-"""Telemetry reports against their reference SQL, on a scale folder and on the
+"""Telemetry reports against their expected-result SQL, on a scale folder and on the
 folder of odd rows (nulls, repeats, junk times)."""
 
 import pytest
