@@ -75,3 +75,28 @@ def test_exact_quantiles_match_numpy(spark):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         for name, q in qs:
             assert abs(got[g][name] - np.quantile(vals, q)) < 1e-12
+
+
+def test_config_rolling_equals_direct_windows(spark):
+    import random
+    from fleetfeat.operators.rolling import RollingSpec, rolling_features_direct
+    rnd = random.Random(11)
+    rows, t = [], 1_740_960_000
+    for k in (1, 2, 3):
+        s = t
+        for _ in range(1500):
+            s += rnd.choice([0, 1, 1, 1, 2, 90])
+            v = None if rnd.random() < 0.05 else rnd.random()
+            rows.append((k, s, v))
+    df = spark.createDataFrame(rows, "k long, s long, v double").withColumn("ts", F.timestamp_seconds("s"))
+    cfg = [{"name": "mx", "source": "v", "agg": "max", "duration": "10 minutes"},
+           {"name": "mn", "source": "v", "agg": "mean", "duration": "5 minutes", "min_history": False}]
+    got = apply_rolling(df, "k", "ts", cfg, block_seconds=3600)
+    want = rolling_features_direct(df, "k", "s", [RollingSpec("mx", "v", "max", 600),
+                                                  RollingSpec("mn", "v", "mean", 300, False)])
+    def key(r):
+        return tuple((x is None, 0 if x is None else x) for x in r)
+
+    a = sorted(((r.k, r.s, r.v, r.mx, None if r.mn is None else round(r.mn, 9)) for r in got.collect()), key=key)
+    b = sorted(((r.k, r.s, r.v, r.mx, None if r.mn is None else round(r.mn, 9)) for r in want.collect()), key=key)
+    assert a == b
