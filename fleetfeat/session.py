@@ -92,11 +92,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Operators that run pandas code on executors pickle references to this
-    package's functions.  Where the package is installed on the executors this
-    is a no-op in effect; otherwise a zip of it is added with ``addPyFile``.
+    package's functions.  On a cluster the package is installed on the
+    executors (or passed with ``--py-files``) and nothing happens here; in
+    local mode a zip of it is added with ``addPyFile`` so workers started from
+    any folder can import it.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not _is_local(spark):
         return
     import zipfile
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
