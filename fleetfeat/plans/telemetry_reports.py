@@ -84,10 +84,10 @@ STATS_BY_LABEL_SQL = " UNION ALL ".join(
 # -------------------------------------------------------- counts_by_phase_label
 def counts_by_phase_label(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per (phase, label) with phase name and share of all rows."""
-    counts = telemetry(spark, tables).groupBy("Cycle_Phase_ID", "is_anomaly").agg(
-        F.count(F.lit(1)).alias("rows"))
-    # ``counts`` has one row per (phase, label) pair: a global window over it is tiny.
-    counts = counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
+    raw = telemetry(spark, tables)
+    counts = raw.groupBy("Cycle_Phase_ID", "is_anomaly").agg(F.count(F.lit(1)).alias("rows"))
+    total = raw.agg(F.count(F.lit(1))).scalar()
+    counts = counts.withColumn("share", F.col("rows") / total)
     return _with_phase_name(spark, tables, counts).select(
         "Cycle_Phase_ID", "phase_name", "is_anomaly", "rows", "share")
 
