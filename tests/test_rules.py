@@ -34,3 +34,12 @@ def test_imbalance_does_not_depend_on_current_order(spark):
                     imbalance_ratio("a", "b", "c").alias("r")).groupBy("k").agg(
         F.countDistinct("r").alias("n"))
     assert all(r.n == 1 for r in got.collect())
+
+
+def test_sample_prefilter_equals_full_sort(spark):
+    from fleetfeat.operators.sampling import sample_n
+    df = spark.range(5000).withColumn("key", F.col("id").cast("string"))
+    got = sorted(r.h for r in sample_n(df, F.col("key"), 100, seed=7).collect())
+    full = df.withColumn("h", F.md5(F.concat(F.col("key"), F.lit("|7"))))
+    want = sorted(r.h for r in full.orderBy("h").limit(100).collect())
+    assert got == want and len(got) == 100
