@@ -210,6 +210,14 @@ def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterato
         yield Index(items, texts)
 
 
+def _matcher(index):
+    @F.arrow_udf(MATCH)
+    def matches(column: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("item", pa.int64()), ("cover", pa.float64()), ("changed", pa.bool_())]))
+        return pa.array(index.value.matches(column), kind)
+    return matches
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
                       item_text_column: str = "text") -> DataFrame:
     """``docs`` with ``leaks``: the benchmark items that each text holds.
@@ -224,14 +232,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_column: str =
     ship_package(spark)
     found = F.array().cast(MATCH)
     for index in _blocks(benchmark, item_column, item_text_column):
-        shared = spark.sparkContext.broadcast(index)
-
-        @F.arrow_udf(MATCH)
-        def matches(column: pa.Array, shared=shared) -> pa.Array:
-            kind = pa.list_(pa.struct([("item", pa.int64()), ("cover", pa.float64()), ("changed", pa.bool_())]))
-            return pa.array(shared.value.matches(column), kind)
-
-        found = F.concat(found, matches(text_of(docs, text_column)))
+        found = F.concat(found, _matcher(spark.sparkContext.broadcast(index))(text_of(docs, text_column)))
     return docs.select(*[docs[f"`{c}`"] for c in docs.columns if c.lower() != "leaks"], found.alias("leaks"))
 
 
