@@ -14,18 +14,19 @@ which keeps passages that many texts share from producing candidates.  Sketch
 widths go by size band (powers of two); a text near the top of its band also
 joins the next band.
 
-Shared blocks yield candidate pairs, which are checked on the full sets.
+Shared blocks yield candidate pairs.  Pairs whose folded sketches differ in too many
+bits are dropped, and the rest are checked on the full sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from fleetfeat.llm.common import documents, materialise, text_of
+from fleetfeat.llm.common import broadcast_if_small, documents, materialise, text_of
 from fleetfeat.llm.components import connected_components
 from fleetfeat.llm.words import chunks, mix, shingles
 from fleetfeat.session import ship_package
@@ -39,8 +40,12 @@ COUNT_TEXTS = 4096
 LEAST_SHARE = 0.002
 #: Sketches on each side of one tile of comparisons.
 TILE = 1024
+#: Row numbers (8 bytes each) that are broadcast to find texts again; more are joined
+#: by a shuffle.
+ROW_IDS = 1 << 22
 
 _LONG, _BYTES = pa.int64(), pa.binary()
+_SHARED = ["block", "code", "other", "members"]
 
 
 def _sets(column: pa.Array):
@@ -65,8 +70,9 @@ def _profile(batches):
         found, count = np.unique(np.concatenate(seen), return_counts=True)
         often = count >= max(3, LEAST_SHARE * texts)
         found, count = found[often].view(np.int64), count[often]
-        return pa.record_batch([pa.nulls(len(found), _LONG), pa.array(count, _LONG), pa.array(found, _LONG),
-                                pa.array([True] * len(found), pa.bool_())], ["doc", "size", "code", "counted"])
+        none = pa.nulls(len(found), _LONG)
+        return pa.record_batch([none, none, pa.array(count, _LONG), pa.array(found, _LONG),
+                                pa.array([True] * len(found), pa.bool_())], ["row", "doc", "size", "code", "counted"])
 
     for batch in batches:
         sizes, codes = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
@@ -77,8 +83,8 @@ def _profile(batches):
             if texts == COUNT_TEXTS:
                 yield counted()
                 seen, texts = [], 0
-        yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(codes),
-                               pa.array([False] * batch.num_rows, pa.bool_())], ["doc", "size", "code", "counted"])
+        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes), pa.array(codes),
+                               pa.array([False] * batch.num_rows, pa.bool_())], ["row", "doc", "size", "code", "counted"])
     if texts:
         yield counted()
 
@@ -135,7 +141,8 @@ def _scatter(frequent, parts: int):
 
 
 def _shared(batches):
-    """Blocks that two or more sets have, with those sets."""
+    """What blocks say: pairs of sets (code, other) for blocks that two sets have, and
+    the members of larger blocks."""
     keys, codes = [], []
     for batch in batches:
         keys += [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(1)]
@@ -155,41 +162,92 @@ def _shared(batches):
     key, code = key[new], code[new]
     begin = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:len(key)])
     length = np.diff(np.concatenate((begin, [len(key)])))
+    two = begin[length == 2]
+    pair = np.unique(np.stack((code[two], code[two + 1])), axis=1)
+    yield pa.record_batch([pa.nulls(len(pair[0]), _LONG), pa.array(pair[0]), pa.array(pair[1]), pa.nulls(len(pair[0]), _LONG)],
+                          _SHARED)
     members = np.repeat(length, length)
-    key, code, members = key[members > 1].view(np.int64), code[members > 1], members[members > 1]
+    key, code, members = key[members > 2].view(np.int64), code[members > 2], members[members > 2]
     for at in range(0, len(key), 1 << 16):
         cut = slice(at, at + (1 << 16))
-        yield pa.record_batch([pa.array(key[cut]), pa.array(code[cut]), pa.array(members[cut])],
-                              ["block", "code", "members"])
+        yield pa.record_batch([pa.array(key[cut]), pa.array(code[cut]), pa.nulls(len(key[cut]), _LONG), pa.array(members[cut])],
+                              _SHARED)
 
 
 def _arrays(batches):
     """Texts to (fingerprint, shingles)."""
     for batch in batches:
-        codes, sets = [], []
+        found = [(x, _fingerprint(x)) for _, x in _sets(batch.column(0)) if len(x)]
+        for at in range(0, len(found), 256):
+            part = found[at:at + 256]
+            offsets = np.concatenate(([0], np.cumsum([len(x) for x, _ in part]))).astype(np.int32)
+            sets = pa.ListArray.from_arrays(offsets, np.concatenate([x for x, _ in part]).view(np.int64))
+            yield pa.record_batch([pa.array([code for _, code in part], _LONG), sets], ["code", "shingles"])
+
+
+def _sketches(batches):
+    """Texts to (fingerprint, size, parity sketch of 8 to 16 bits for each shingle)."""
+    for batch in batches:
+        codes, sizes, sketches = [], [], []
         for _, found in _sets(batch.column(0)):
-            codes.append(_fingerprint(found) if len(found) else 0)
-            sets.append(found.view(np.int64))
-            if len(codes) == 512:
-                yield _packed(codes, sets)
-                codes, sets = [], []
-        if codes:
-            yield _packed(codes, sets)
+            if len(found):
+                bits = 1 << (3 + len(found).bit_length())
+                at = (mix(found) & np.uint64(bits - 1)).astype(np.int64)
+                sketches.append(np.packbits(np.bincount(at, minlength=bits) & 1, bitorder="little").tobytes())
+                codes.append(_fingerprint(found))
+                sizes.append(len(found))
+        yield pa.record_batch([pa.array(codes, _LONG), pa.array(sizes, _LONG), pa.array(sketches, _BYTES)],
+                              ["code", "size", "sketch"])
+
+
+def _folded(sketch: np.ndarray, width: int) -> np.ndarray:
+    """A sketch (bytes) as it would be with fewer bits."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, width), axis=0)
+
+
+def _may_be_similar(flips, size_a, size_b):
+    """Whether sets can be similar whose sketches differ in ``flips`` bits."""
+    return flips * (OF + SIMILAR) <= (size_a + size_b) * (OF - SIMILAR)
+
+
+@F.arrow_udf(BooleanType())
+def _close_sketches(a: pa.Array, size_a: pa.Array, b: pa.Array, size_b: pa.Array) -> pa.Array:
+    out = []
+    for x, n, y, m in zip(a.to_pylist(), size_a.to_pylist(), b.to_pylist(), size_b.to_pylist()):
+        width = min(len(x), len(y))
+        flips = _folded(np.frombuffer(x, np.uint8), width) ^ _folded(np.frombuffer(y, np.uint8), width)
+        out.append(bool(_may_be_similar(int(np.bitwise_count(flips).sum()), n, m)))
+    return pa.array(out, pa.bool_())
 
 
-def _packed(codes, sets):
-    offsets = np.concatenate(([0], np.cumsum([len(x) for x in sets]))).astype(np.int32)
-    return pa.record_batch([pa.array(codes, _LONG), pa.ListArray.from_arrays(offsets, np.concatenate(sets))],
-                           ["code", "shingles"])
+class _Texts:
+    """Finds the texts of sets again, one text for each."""
 
+    def __init__(self, rows: DataFrame, classes: DataFrame):
+        self.rows, self.classes = rows, classes
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def of(self, pairs: DataFrame) -> DataFrame:
+        codes = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
+        wanted = broadcast_if_small(materialise(codes.join(self.classes, "code").select("row"), "wanted"), ROW_IDS)
+        return self.rows.join(wanted, "row").select("text")
+
+
+def _near(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches allow similar sets."""
+    left = sketches.select(F.col("code").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("sketch_a"))
+    right = sketches.select(F.col("code").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
+    return (pairs.join(left, "a").join(right, "b")
+            .where(_close_sketches("sketch_a", "size_a", "sketch_b", "size_b")).select("a", "b"))
+
+
+def _verified(pairs: DataFrame, texts: _Texts) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
+    sets = materialise(texts.of(pairs).mapInArrow(_arrays, "code long, shingles array<long>"), "sets")
     left = sets.select(F.col("code").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("code").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(OF * both >= SIMILAR * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+    return materialise(pairs.join(left, "a").join(right, "b")
+                       .where(OF * both >= SIMILAR * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -201,12 +259,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     smallest id that links lead to.  A row without words (null, empty or blank
     text) links with nothing and is its own component.  Rows with equal sets,
     repeated rows included, are one component; null ids never name a component
-    that has another id.  Other columns are ignored.
+    that has another id.  Other columns are ignored.  Texts are read several times
+    and told apart by their row's place, so ``docs`` should be a table that is read,
+    not a result whose rows may come out in another order.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select(docs[f"`{id_column}`"].cast("long").alias("doc"), text_of(docs, text_column).alias("text"))
-    profile = materialise(rows.mapInArrow(_profile, "doc long, size long, code long, counted boolean"), "profile")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), text_of(docs, text_column).alias("text"),
+                       docs[f"`{id_column}`"].cast("long").alias("doc"))
+    profile = materialise(rows.mapInArrow(_profile, "row long, doc long, size long, code long, counted boolean"), "profile")
     texts = profile.where("not counted")
     often = (profile.where("counted").groupBy("code").agg(F.sum("size").alias("n"))
              .orderBy(F.desc("n"), "code").limit(FREQUENT).select("code").toPandas()["code"])
@@ -215,20 +276,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.rdd.getNumPartitions())
     packed = rows.select("text").mapInArrow(_scatter(frequent, parts * 4), "part long, keys binary, codes binary")
     shared = materialise(packed.repartition(parts, "part")
-                         .mapInArrow(_shared, "block long, code long, members long"), "shared")
+                         .mapInArrow(_shared, "block long, code long, other long, members long"), "shared")
+    classes = materialise(texts.where("size > 0").groupBy("code")
+                          .agg(F.min("row").alias("row"), F.min("doc").alias("doc")), "classes")
 
-    classes = materialise(texts.where("size > 0").groupBy("code").agg(F.min("doc").alias("doc")), "classes")
-    involved = shared.select("code").distinct().join(classes, "code").select("doc", F.col("code").alias("wanted"))
-    sets = materialise(
-        rows.join(involved.select("doc").distinct(), "doc").select("text")
-        .mapInArrow(_arrays, "code long, shingles array<long>").dropDuplicates(["code"]), "sets")
-
-    near = _groups(shared)
-    links = materialise(_verified(near.where("centre <> code").select(F.col("centre").alias("a"), F.col("code").alias("b")),
-                                  sets), "verified")
-    roots = connected_components(links)
-    more = _verified(_unlinked(near, roots, sets), sets)
-    return _labelled(texts, classes, connected_components(materialise(links.union(more), "links")))
+    groups = _groups(shared)
+    pairs = groups.where("centre <> code").select(F.col("centre").alias("a"), F.col("code").alias("b"))
+    found = _Texts(rows.select("row", "text"), classes)
+    sketches = materialise(found.of(pairs).mapInArrow(_sketches, "code long, size long, sketch binary"), "sketches")
+    links = _verified(materialise(_near(pairs, sketches), "near"), found)
+    more = materialise(_unlinked(groups, connected_components(links), sketches), "near")
+    if not more.isEmpty():
+        links = links.union(_verified(more, found))
+    return _labelled(texts, classes, connected_components(links))
 
 
 def _groups(shared: DataFrame) -> DataFrame:
@@ -238,68 +298,51 @@ def _groups(shared: DataFrame) -> DataFrame:
     of edited copies that is the text they were made from, so comparing all members
     with the centre connects nearly all that can be connected.
     """
-    spread = shared.groupBy("code").agg(F.sum("members").alias("spread"))
-    centre = (shared.join(spread, "code").groupBy("block")
+    two = shared.where("other is not null").select(F.col("code").alias("centre"), F.col("other").alias("code"))
+    large = shared.where("other is null").select("block", "code", "members")
+    spread = large.groupBy("code").agg(F.sum("members").alias("spread"))
+    centre = (large.select("block", "code").join(spread, "code").groupBy("block")
               .agg(F.max(F.struct("spread", "code")).getField("code").alias("centre")))
-    return materialise(shared.select("block", "code").join(centre, "block").select("centre", "code").distinct(), "near")
+    return materialise(large.select("block", "code").join(centre, "block").select("centre", "code").union(two).distinct(), "groups")
 
 
-def _unlinked(near: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+def _unlinked(groups: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (a, b) of one group that links do not connect yet and whose sketches
-    are close enough for similar sets.
+    allow similar sets.
 
     Members that are connected with their centre need no comparison with each
     other.  The rest are compared with all members in tiles of at most about
-    ``TILE`` by ``TILE`` sketches; only close pairs leave a tile.
+    ``TILE`` by ``TILE`` sketches; only near pairs leave a tile.
     """
     root = roots.withColumnRenamed("node", "code")
-    placed = near.join(root, "code", "left").select("centre", "code", F.coalesce("root", "code").alias("root"))
     centres = roots.select(F.col("node").alias("centre"), F.col("root").alias("middle"))
-    placed = (placed.join(centres, "centre", "left")
-              .withColumn("apart", F.col("root") != F.coalesce("middle", "centre")))
-    groups = (placed.groupBy("centre").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart"))
-              .where("n_apart > 0 and n > 2")
-              .select("centre", F.ceil(F.col("n_apart") / TILE).alias("down"), F.ceil(F.col("n") / TILE).alias("across")))
-    size = sets.select(F.col("code").alias("centre"), F.size("shingles").alias("centre_size"))
-    members = placed.join(groups.join(size, "centre"), "centre").where("code <> centre").join(sets, "code")
-    sketches = members.select("centre", "code", "root", "apart", "down", "across", "centre_size", "shingles").mapInArrow(
-        _sketched, "centre long, code long, root long, apart boolean, down long, across long, size long, sketch binary")
-    spot = F.pmod(F.xxhash64("code"), F.col("across"))
-    as_member = sketches.select("*", F.explode(F.sequence(F.lit(0), F.col("down") - 1)).alias("i"), spot.alias("j"),
-                                F.lit(False).alias("row"))
-    spot = F.pmod(F.xxhash64("code"), F.col("down"))
-    as_row = sketches.where("apart").select("*", spot.alias("i"), F.explode(F.sequence(F.lit(0), F.col("across") - 1)).alias("j"),
-                                            F.lit(True).alias("row"))
-    tiles = as_member.unionByName(as_row).select("centre", "i", "j", "row", "code", "root", "size", "sketch")
-    return tiles.groupBy("centre", "i", "j").applyInArrow(_close, "a long, b long").distinct()
-
-
-def _sketched(batches):
-    """Shingles to parity sketches, about 16 bits wide for each shingle of the
-    centre, so that few flips cancel out."""
-    for batch in batches:
-        wide = [1 << max(6, 4 + int(n).bit_length()) for n in batch.column("centre_size").to_pylist()]
-        found, sketches = batch.column("shingles"), []
-        for k, bits in enumerate(wide):
-            at = mix(found[k].values.to_numpy().view(np.uint64)) & np.uint64(bits - 1)
-            sketches.append(np.packbits(np.bincount(at.astype(np.int64), minlength=bits) & 1).tobytes())
-        sizes = pc.list_value_length(found).cast(_LONG)
-        yield pa.record_batch([*(batch.column(c) for c in ("centre", "code", "root", "apart", "down", "across")), sizes,
-                               pa.array(sketches, _BYTES)],
-                              ["centre", "code", "root", "apart", "down", "across", "size", "sketch"])
-
-
-def _close(tile: pa.Table) -> pa.Table:
-    row = tile.column("row").to_numpy()
+    placed = (groups.where("centre <> code").join(root, "code", "left").join(centres, "centre", "left")
+              .select("centre", "code", F.coalesce("root", "code").alias("root"),
+                      (F.coalesce("root", "code") != F.coalesce("middle", "centre")).alias("apart")))
+    tiles = (placed.groupBy("centre").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart"))
+             .where("n_apart > 0 and n > 1")
+             .select("centre", F.ceil(F.col("n_apart") / TILE).alias("down"), F.ceil(F.col("n") / TILE).alias("across")))
+    members = placed.join(tiles, "centre").join(sketches, "code")
+    as_member = members.select("*", F.explode(F.sequence(F.lit(0), F.col("down") - 1)).alias("i"),
+                               F.pmod(F.xxhash64("code"), "across").alias("j"), F.lit(False).alias("moves"))
+    as_row = members.where("apart").select("*", F.pmod(F.xxhash64("code"), "down").alias("i"),
+                                           F.explode(F.sequence(F.lit(0), F.col("across") - 1)).alias("j"), F.lit(True).alias("moves"))
+    return (as_member.unionByName(as_row).select("centre", "i", "j", "moves", "code", "root", "size", "sketch")
+            .groupBy("centre", "i", "j").applyInArrow(_near_in_tile, "a long, b long").distinct())
+
+
+def _near_in_tile(tile: pa.Table) -> pa.Table:
+    moves = tile.column("moves").to_numpy()
     code, root, size = (tile.column(c).to_numpy() for c in ("code", "root", "size"))
-    sketch = np.frombuffer(b"".join(tile.column("sketch").to_pylist()), np.uint64).reshape(len(row), -1)
-    member, out = ~row, []
-    for k in np.flatnonzero(row):
-        apart = np.bitwise_count(sketch[member] ^ sketch[k]).sum(axis=1, dtype=np.int64)
-        near = (apart * (OF + SIMILAR) <= (size[member] + size[k]) * (OF - SIMILAR)) & (root[member] != root[k])
-        partner = code[member][near]
-        out.append(np.stack((np.minimum(partner, code[k]), np.maximum(partner, code[k]))))
-    found = np.concatenate(out, axis=1) if out else np.empty((2, 0), np.int64)
+    sketches = tile.column("sketch").to_pylist()
+    width = min(map(len, sketches))
+    sketch = np.stack([_folded(np.frombuffer(x, np.uint8), width) for x in sketches])
+    members, out = np.flatnonzero(~moves), [np.empty((2, 0), np.int64)]
+    for k in np.flatnonzero(moves):
+        flips = np.bitwise_count(sketch[members] ^ sketch[k]).sum(axis=1, dtype=np.int64)
+        near = members[_may_be_similar(flips, size[members], size[k]) & (root[members] != root[k])]
+        out.append(np.stack((np.minimum(code[near], code[k]), np.maximum(code[near], code[k]))))
+    found = np.concatenate(out, axis=1)
     return pa.table({"a": found[0], "b": found[1]})
 
 
