@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, 'T' or space, time, optional 1-6 digit
 # fraction, optional 'Z' or +HH:MM / -HH:MM offset.  Nothing around it.
-EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 SECONDS_PER_DAY = 86400
 SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY

@@ -65,20 +65,9 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The filesystem path behind a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when the path exists, on any Hadoop filesystem."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
+    """True when the path exists, on any Hadoop filesystem; a path without a scheme
+    is looked up where Spark would read it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -100,3 +100,31 @@ def test_config_rolling_equals_direct_windows(spark):
     a = sorted(((r.k, r.s, r.v, r.mx, None if r.mn is None else round(r.mn, 9)) for r in got.collect()), key=key)
     b = sorted(((r.k, r.s, r.v, r.mx, None if r.mn is None else round(r.mn, 9)) for r in want.collect()), key=key)
     assert a == b
+
+
+def test_event_time_rejects_a_trailing_newline(spark):
+    from fleetfeat.functions.time import parse_event_time
+    df = spark.createDataFrame([("2025-03-03 00:00:00\n",), ("2025-03-03 00:00:00",)], "t string")
+    assert df.where(parse_event_time("t").isNotNull()).count() == 1
+
+
+def test_row_hash_tells_nulls_apart(spark):
+    from fleetfeat.streaming.sliding import row_hash
+    df = spark.createDataFrame([(None, 5), (5, None)], "a int, b int").select(row_hash(["a", "b"]).alias("h"))
+    assert df.distinct().count() == 2
+
+
+def test_csv_keeps_microseconds(spark, tmp_path):
+    from fleetfeat.sources.sinks import CSV_TIME, write_csv_single
+    df = spark.sql("select timestamp'2025-03-03 00:00:00.123456' t")
+    write_csv_single(df, str(tmp_path / "csv"))
+    back = spark.read.options(header=True, timestampFormat=CSV_TIME).schema(df.schema).csv(str(tmp_path / "csv"))
+    assert back.first() == df.first()
+
+
+def test_lone_readings_have_their_own_value_as_rolling_mean(spark):
+    from fleetfeat.operators.rolling import RollingSpec, rolling_rows_by_block
+    rows = [(1, 1000 + k * 1020, 0.1 + k / 7) for k in range(200)]
+    df = spark.createDataFrame(rows, "m long, s long, v double")
+    out = rolling_rows_by_block(df, "m", "s", [RollingSpec("mean", "v", "mean", 300)])
+    assert out.where("mean <> v").count() == 0
