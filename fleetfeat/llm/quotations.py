@@ -61,19 +61,23 @@ def _answered(messages: DataFrame) -> DataFrame:
 
 def _placed(messages: DataFrame, parents: DataFrame) -> DataFrame:
     """(id, parent, root, depth), by doubling: each pass replaces a message's known
-    ancestor by that ancestor's own, so long chains take few passes."""
+    ancestor by that ancestor's own, so long chains take few passes, and messages
+    that have reached their conversation's first one take no further part."""
     known = materialise(messages.select("id").join(parents, "id", "left")
                         .select("id", "parent", F.coalesce("parent", "id").alias("root"),
                                 F.when(F.col("parent").isNotNull(), 1).otherwise(0).cast("long").alias("depth")), "replies")
+    settled, moving = known.where("depth = 0"), known.where("depth > 0")
     while True:
+        known = settled.union(moving)
         above = known.where("depth > 0").select(F.col("id").alias("root"), F.col("root").alias("top"), F.col("depth").alias("more"))
-        step = materialise(known.join(above, "root", "left")
+        step = materialise(moving.join(above, "root", "left")
                            .select("id", "parent", F.coalesce("top", "root").alias("root"),
                                    (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
                                    F.col("top").isNotNull().alias("moved")), "replies")
-        known = step.drop("moved")
-        if step.where("moved").isEmpty():
-            return known
+        settled = settled.union(step.where("not moved").drop("moved"))
+        moving = step.where("moved").drop("moved")
+        if moving.isEmpty():
+            return settled
 
 
 def conversations_from_quotes(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
