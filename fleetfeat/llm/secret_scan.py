@@ -33,9 +33,12 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-#: Base64 as one run, or in lines of 64 or 76 characters as key files have it.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:(?:[A-Za-z0-9+/]{64}|[A-Za-z0-9+/]{70}|[A-Za-z0-9+/]{76})\r?\n)*"
-                    r"[A-Za-z0-9+/_-]{32,}={0,2}")
+#: Base64 in full lines and a last one of any length, as key files have it, or as one
+#: run.  Line breaks may be escaped, as in JSON.
+BREAK = r"(?:\r?\n|\\n)"
+BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_\\-])|(?<=\\n))(?:"
+                    rf"(?:(?:[A-Za-z0-9+/]{{64}}|[A-Za-z0-9+/]{{70}}|[A-Za-z0-9+/]{{76}}){BREAK})+[A-Za-z0-9+/]+={{0,2}}"
+                    r"|[A-Za-z0-9+/_-]{32,}={0,2})")
 HEX_BYTES = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{2}){24,}(?![0-9A-Za-z])")
 SSH_TYPES = (b"ssh-", b"ecdsa-sha2-", b"sk-ssh-", b"sk-ecdsa-")
 
@@ -43,7 +46,7 @@ Span = tuple[int, int, str]
 
 
 def _decoded(text: str) -> bytes:
-    text = re.sub(r"\s", "", text).rstrip("=").translate(str.maketrans("-_", "+/"))
+    text = re.sub(BREAK, "", text).rstrip("=").translate(str.maketrans("-_", "+/"))
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4))
     except (binascii.Error, ValueError):
@@ -104,6 +107,10 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data) and fields > 1
 
 
+def key_kind(data: bytes) -> str | None:
+    return "der" if is_der_key(data) else "ssh" if is_ssh_key(data) else None
+
+
 def find_secrets(text: str) -> list[Span]:
     """(start, end, kind) of every secret, in code points, by start and then kind.
 
@@ -113,13 +120,16 @@ def find_secrets(text: str) -> list[Span]:
     found += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
     found += [(*m.span(), "jwt") for m in TOKEN.finditer(text) if is_signed_token(m[1], m[2])]
-    for pattern, decode in ((BASE64, _decoded), (HEX_BYTES, bytes.fromhex)):
-        for m in pattern.finditer(text):
-            data = decode(m[0])
-            if is_der_key(data):
-                found.append((*m.span(), "der"))
-            elif is_ssh_key(data):
-                found.append((*m.span(), "ssh"))
+    for m in HEX_BYTES.finditer(text):
+        if kind := key_kind(bytes.fromhex(m[0])):
+            found.append((*m.span(), kind))
+    for m in BASE64.finditer(text):
+        if kind := key_kind(_decoded(m[0])):
+            found.append((*m.span(), kind))
+        elif breaks := list(re.finditer(BREAK, m[0])):  # the last line may be something else
+            for start, end in ((m.start(), m.start() + breaks[-1].start()), (m.start() + breaks[-1].end(), m.end())):
+                if kind := key_kind(_decoded(text[start:end])):
+                    found.append((start, end, kind))
     return sorted(set(found), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -2,7 +2,6 @@
 
 import base64
 import json
-import os
 
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from fleetfeat.llm.mixing import mix_sources, power_targets
 from fleetfeat.llm.quotations import conversations_from_quotes
 from fleetfeat.llm.secret_scan import find_secrets, scan_secrets
 from fleetfeat.llm.sharding import assign_slices, ring_points, shard_rows
-from fleetfeat.llm.token_rollups import Tokenizer, commit_batch, totals
+from fleetfeat.llm.token_rollups import Tokenizer, commit_batch, count_changes, totals
 from fleetfeat.llm.toxicity import fit_toxicity, toxicity_score
 from tests.llm.conftest import prose
 
@@ -32,7 +31,7 @@ def test_decontamination(spark, odd_docs, no_docs):
     assert benchmark_matches(no_docs, bench).isEmpty()
 
 
-def test_secrets(odd_docs):
+def test_secrets():
     # All credentials here are made up for the test.
     def part(x):
         return base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
@@ -45,6 +44,20 @@ def test_secrets(odd_docs):
     assert [(text[a:b].strip("'"), kind) for a, b, kind in find_secrets(text)] == [
         ("Password: 'abcdefgh1", "assign"), ("AKIAABCDEFGHIJKL", "access"), ("0af" * 11, "hex"), (token, "jwt"), (key, "der")]
     assert find_secrets("token: secret: abcdefghijk") == []
+
+
+def test_key_files():
+    # Keys made up for the test: a number and zero bytes.  The second one fills its lines.
+    for size in (60, 94, 120):
+        key = base64.b64encode(b"\x30" + bytes([size]) + b"\x02\x01\x00\x04" + bytes([size - 5]) + bytes(size - 5)).decode()
+        for line_break in ("\n", "\r\n", "\\n"):
+            body = line_break.join(key[k:k + 64] for k in range(0, len(key), 64))
+            for after in ("-----END PRIVATE KEY-----", "Regards"):
+                text = f"-----BEGIN PRIVATE KEY-----{line_break}{body}{line_break}{after}"
+                assert [(text[a:b], kind) for a, b, kind in find_secrets(text)] == [(body, "der")]
+
+
+def test_secret_scan_of_odd_rows(odd_docs):
     assert scan_secrets(odd_docs).where("size(secrets) > 0").isEmpty()
 
 
@@ -93,7 +106,14 @@ def test_another_shard_moves_few_rows():
 
 
 def test_token_totals(spark, odd_docs, no_docs, tmp_path):
-    tokenizer = Tokenizer.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    # A made-up vocabulary: all single bytes and one merge.
+    tokens = [bytes([k]) for k in range(256)] + [b"ab"]
+    vocabulary = tmp_path / "tiny.tiktoken"
+    vocabulary.write_bytes(b"\n".join(base64.b64encode(t) + b" %d" % k for k, t in enumerate(tokens)))
+    tokenizer = Tokenizer.load(str(vocabulary))
+    few = spark.createDataFrame([("x", "en", "abab c", 1), ("x", "en", None, 1), ("x", "en", "ab", -1)],
+                                "source string, lang string, text string, sign int")
+    assert [tuple(r)[3:] for r in count_changes(few, tokenizer).collect()] == [(1, 3, 4)]
     store = str(tmp_path / "store")
     assert commit_batch(spark, store, "a", odd_docs.withColumn("sign", F.lit(1)), tokenizer)
     before = sorted(map(str, totals(spark, store).collect()))
