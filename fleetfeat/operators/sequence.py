@@ -1,4 +1,5 @@
-"""Dense 0-based positions in a global order, without a single-partition window.
+"""Dense 0-based positions and running totals in a global order, without a
+single-partition window.
 
 The rows are range-partitioned and sorted by the order (a distributed sort),
 each row is tagged with its partition and in-partition id, and the tagged rows
@@ -25,3 +26,14 @@ def global_index(df: DataFrame, order: list, name: str = "seq") -> DataFrame:
     out = tagged.join(offsets.select("_pid", "_off", "_first"), "_pid")
     return out.withColumn(name, F.col("_off") + F.col("_mid") - F.col("_first")).drop(
         "_pid", "_mid", "_off", "_first")
+
+
+def running_total(df: DataFrame, order: list, amount: str, name: str) -> DataFrame:
+    """``df`` with ``name`` = sum of ``amount`` up to and including the row in ``order``."""
+    tagged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    sums = tagged.groupBy("_pid").agg(F.sum(amount).alias("_sum"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (tagged.withColumn(name, F.sum(amount).over(inside)).join(offsets, "_pid")
+            .withColumn(name, F.col(name) + F.col("_off")).drop("_pid", "_off"))

@@ -1,5 +1,6 @@
 """Configuration helpers, corpus reading and small column utilities."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +129,30 @@ def test_lone_readings_have_their_own_value_as_rolling_mean(spark):
     df = spark.createDataFrame(rows, "m long, s long, v double")
     out = rolling_rows_by_block(df, "m", "s", [RollingSpec("mean", "v", "mean", 300)])
     assert out.where("mean <> v").count() == 0
+
+
+def test_exact_quantiles_with_mostly_equal_values(spark):
+    from fleetfeat.operators.stats import exact_quantiles
+    values = [5.0] * 900 + [float(k) for k in range(100)]
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
+    qs = [("a", 0.0), ("b", 0.03), ("c", 0.5), ("d", 0.9567), ("e", 1.0)]
+    got = exact_quantiles(df, [], "v", qs).first()
+    assert np.allclose(list(got), np.quantile(values, [q for _, q in qs]))
+
+
+def test_queries_without_words_find_nothing(spark):
+    from fleetfeat.operators.bm25 import bm25_index, bm25_topk
+    chunks = spark.createDataFrame([(1, "pump leaks"), (2, "pump runs"), (3, "belt")], "c long, text string")
+    queries = spark.createDataFrame([(1, "pump leaks"), (2, "pump"), (3, None), (4, "")], "q long, t string")
+    got = bm25_topk(queries, "q", "t", bm25_index(chunks, ["c"]), ["c"]).orderBy("q", "rank").collect()
+    assert [(r.q, r.c) for r in got] == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_dense_topk_with_few_queries_matches_numpy(spark):
+    from fleetfeat.operators.dense import knn_topk, valid_vectors
+    vectors = np.random.default_rng(3).normal(size=(60, 4))
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "id long, v array<double>")
+    items = valid_vectors(df, "id", "v")
+    got = knn_topk(items.where("_id < 5"), items, 3, block_rows=7).orderBy("query_id", "rank").collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [r.item_id for r in got] == np.argsort(-unit[:5] @ unit.T, axis=1)[:, :3].ravel().tolist()
