@@ -115,7 +115,11 @@ def block_keys(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def _scatter(frequent, parts: int):
-    """Texts to packed (block, set) entries, one row for each part of the blocks."""
+    """Texts to packed (block, set) entries, one row for each part of the blocks.
+
+    Inside a part, half of a block's code tells it apart: two blocks that are taken for
+    one only bring more candidates.
+    """
     def run(batches):
         known = frequent.value
         for batch in batches:
@@ -131,7 +135,7 @@ def _scatter(frequent, parts: int):
             key, code = np.concatenate(keys), np.concatenate(codes)
             part = (key % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            key, code, bounds = key[order], code[order], np.searchsorted(part[order], np.arange(parts + 1))
+            key, code, bounds = (key[order] >> np.uint64(32)).astype(np.uint32), code[order], np.searchsorted(part[order], np.arange(parts + 1))
             full = np.flatnonzero(np.diff(bounds))
             yield pa.record_batch([pa.array(full, _LONG),
                                    pa.array([key[bounds[p]:bounds[p + 1]].tobytes() for p in full], _BYTES),
@@ -145,7 +149,8 @@ def _shared(batches):
     the members of larger blocks."""
     keys, codes = [], []
     for batch in batches:
-        keys += [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(1)]
+        keys += [np.frombuffer(x.as_py(), np.uint32) + (np.uint64(part.as_py()) << np.uint64(32))
+                 for part, x in zip(batch.column(0), batch.column(1))]
         codes += [np.frombuffer(x.as_py(), np.int64) for x in batch.column(2)]
     if not keys:
         return
