@@ -36,8 +36,9 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
-#: A value for each byte; A-Z count as a-z.
-_VALUES = mix(np.array([b + 32 if 65 <= b < 91 else b for b in range(256)], dtype=np.uint64) + np.uint64(1))
+#: A value for each byte: all bytes differ, or A-Z count as a-z.
+EXACT = mix(np.arange(1, 257, dtype=np.uint64))
+FOLDED = mix(np.array([b + 32 if 65 <= b < 91 else b for b in range(256)], dtype=np.uint64) + np.uint64(1))
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_LETTER_OR_DIGIT = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -66,9 +67,9 @@ class Words:
         return mix(raw + (end - self.start).astype(np.uint64))
 
 
-def chunks(column: pa.Array, separators: bytes = WHITE_SPACE) -> Iterator[tuple[int, Words]]:
+def chunks(column: pa.Array, separators: bytes = WHITE_SPACE, values: np.ndarray = FOLDED) -> Iterator[tuple[int, Words]]:
     """Split a string column (null: empty) into runs of about ``CHUNK_BYTES`` and
-    yield the index of each run's first text with its words."""
+    yield the index of each run's first text with its words, hashed by ``values``."""
     column = pc.fill_null(column, "").cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     whole = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
@@ -79,11 +80,12 @@ def chunks(column: pa.Array, separators: bytes = WHITE_SPACE) -> Iterator[tuple[
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
         data = whole[offsets[at]:offsets[to]]
         bounds = offsets[at:to + 1] - offsets[at]
-        yield at, split_words(data, bounds, inside[data])
+        yield at, split_words(data, bounds, inside[data], values=values)
         at = to
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray, within: np.ndarray, breaks: np.ndarray | None = None) -> Words:
+def split_words(data: np.ndarray, bounds: np.ndarray, within: np.ndarray, breaks: np.ndarray | None = None,
+                values: np.ndarray = FOLDED) -> Words:
     """Words are runs of bytes for which ``within`` holds; a byte in ``breaks``
     begins a new word in any case.  Texts end at ``bounds``."""
     begins, ends = within.copy(), within.copy()
@@ -97,7 +99,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray, within: np.ndarray, breaks
     ends[edge[1:] - 1] = within[edge[1:] - 1]
     start = np.flatnonzero(begins)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
+    np.cumsum(values[data] * _powers(_BASE, len(data)), out=sums[1:])
     return Words(data, bounds, start, np.flatnonzero(ends) + 1, np.searchsorted(start, bounds), sums)
 
 

@@ -112,3 +112,8 @@ def test_lines_of_odd_rows(odd_docs, no_docs):
     assert len(got) == odd_docs.count() and sum(r.lines_exact for r in got) == 2
     assert [r.text for r in got if r.doc_id == 3] == [None] and [r.text for r in got if r.doc_id == 6] == ["  \n "]
     assert deduplicate_lines(no_docs).isEmpty()
+
+
+def test_lines_that_differ_in_case_are_kept(spark):
+    docs = spark.createDataFrame([(1, "THE PUMP ROOM IS CLOSED TODAY"), (2, "the pump room is closed today")], "doc_id long, text string")
+    assert [r.text for r in deduplicate_lines(docs.coalesce(1)).orderBy("doc_id").collect()] == [r.text for r in docs.collect()]
