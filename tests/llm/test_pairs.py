@@ -84,15 +84,19 @@ def test_banded_distance():
     for _ in range(3000):
         a, b = (bytes(rnd.choice(b"ab") for _ in range(rnd.randint(0, 9))) for _ in range(2))
         assert [edit_distance_within(a, b, k) for k in range(4)] == [distance(a, b) <= k for k in range(4)]
+    for most in (3, 9, 30):
+        a = bytes(rnd.choice(b"abcd") for _ in range(150))
+        b = bytes(rnd.choice(b"abcd") if rnd.random() < 0.1 else x for x in a)
+        assert edit_distance_within(a, b, most) == (distance(a, b) <= most)
 
 
 def test_lines_equal_brute_force(spark):
     rnd, lines = random.Random(4), []
     for k in range(60):
-        line = prose(k, rnd.choice([3, 4, 6, 12]))
+        line = prose(k, rnd.choice([3, 4, 6, 12, 25]))
         for _ in range(3):
             copy = list(line)
-            for _ in range(rnd.randint(0, 3)):
+            for _ in range(rnd.randint(0, 3 + len(line) // 20)):
                 copy[rnd.randrange(len(copy))] = rnd.choice(["", "q", "qq"])
             lines.append("".join(copy))
     rnd.shuffle(lines)
@@ -101,7 +105,8 @@ def test_lines_equal_brute_force(spark):
     for k, line in enumerate(lines):
         for other in lines[:k]:
             short = min(len(line), len(other))
-            if short >= 20 and distance(line, other) <= min(2, short // 20):
+            if short >= 20 and (distance(line, other) <= short // 20 if short < 90 else
+                                edit_distance_within(line.encode(), other.encode(), short // 20)):
                 want.add(k)
                 break
     assert {r.doc_id for r in got.collect() if r.lines_exact + r.lines_near} == want
@@ -114,6 +119,14 @@ def test_lines_of_odd_rows(odd_docs, no_docs):
     assert deduplicate_lines(no_docs).isEmpty()
 
 
+def test_edits_grow_with_the_line(spark):
+    line = prose(3, 60)
+    typos = "".join("#" if k % 40 == 7 else c for k, c in enumerate(line))
+    other = "".join("#" if k % 15 == 7 else c for k, c in enumerate(line))
+    docs = spark.createDataFrame([(1, line), (2, typos), (3, other)], "doc_id long, text string")
+    assert {r.doc_id: r.lines_near for r in deduplicate_lines(docs.coalesce(1)).collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_lines_that_differ_in_case_are_kept(spark):
     docs = spark.createDataFrame([(1, "THE PUMP ROOM IS CLOSED TODAY"), (2, "the pump room is closed today")], "doc_id long, text string")
     assert [r.text for r in deduplicate_lines(docs.coalesce(1)).orderBy("doc_id").collect()] == [r.text for r in docs.collect()]
