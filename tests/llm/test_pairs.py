@@ -105,8 +105,8 @@ def test_lines_equal_brute_force(spark):
     for k, line in enumerate(lines):
         for other in lines[:k]:
             short = min(len(line), len(other))
-            if short >= 20 and (distance(line, other) <= short // 20 if short < 90 else
-                                edit_distance_within(line.encode(), other.encode(), short // 20)):
+            if line == other or short >= 20 and (distance(line, other) <= short // 20 if short < 90 else
+                                                 edit_distance_within(line.encode(), other.encode(), short // 20)):
                 want.add(k)
                 break
     assert {r.doc_id for r in got.collect() if r.lines_exact + r.lines_near} == want
@@ -130,3 +130,9 @@ def test_edits_grow_with_the_line(spark):
 def test_lines_that_differ_in_case_are_kept(spark):
     docs = spark.createDataFrame([(1, "THE PUMP ROOM IS CLOSED TODAY"), (2, "the pump room is closed today")], "doc_id long, text string")
     assert [r.text for r in deduplicate_lines(docs.coalesce(1)).orderBy("doc_id").collect()] == [r.text for r in docs.collect()]
+
+
+def test_short_lines_that_repeat_are_removed(spark):
+    docs = spark.createDataFrame([(1, "Menu\n\nHome"), (2, "Menu\n\nHume")], "doc_id long, text string")
+    assert [(r.text, r.lines_exact, r.lines_near) for r in deduplicate_lines(docs.coalesce(1)).orderBy("doc_id").collect()] == [
+        ("Menu\n\nHome", 0, 0), ("\nHume", 1, 0)]
