@@ -135,3 +135,12 @@ def test_conversations(spark):
         (1, 1, 0, None, "Is the pump on?"), (2, 1, 1, 1, "Yes."), (4, 1, 1, 1, "No."), (3, 1, 2, 2, "Thanks!")]
     assert len(got) == len(mail)
     assert conversations_from_quotes(spark.createDataFrame([], "message_id long, text string")).isEmpty()
+
+
+def test_trimmed_and_mixed_quotes(spark):
+    # Made-up mail: 3 quotes one paragraph of 1, 4 quotes more of 2 than of 1, 5 quotes a lost message that quoted 2.
+    mail = [(1, "The pump is loud.\n\nIt began on Monday.\n\nAnna"), (2, "Our drum does not turn at all any more.\nBoris"),
+            (3, "> It began\n> on Monday.\n\nDid it leak?"), (4, "> The pump is loud.\nOdd.\n> Our drum does not turn at all any more.\nSame belt?"),
+            (5, "> lost words\n>> Our drum does not turn at all any more.\nSo it is.")]
+    got = conversations_from_quotes(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: 1, 4: 2, 5: 2}
