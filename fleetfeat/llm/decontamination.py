@@ -6,6 +6,9 @@ words are looked up among the items' windows, so a question is found even if its
 numbers and names were changed.  A match only counts if its slots are consistent:
 where the item repeats a name or number, the document must repeat what stands in
 its place.
+
+Words are also compared as they are, without case.  A whole item of any length, or a
+long run of one, counts wherever it stands verbatim.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ WINDOW = 8
 LEAST_PLAIN = 4
 #: Share of an item's windows that a document must hold.
 LEAST_COVER = 0.5
+#: Words of an item that count as a leak if they stand verbatim; all words of a shorter one.
+VERBATIM = 20
 #: Benchmark text that is indexed and sent to the executors at a time.
 INDEX_BYTES = 16 << 20
 
@@ -102,7 +107,7 @@ def _units() -> np.ndarray:
     return _UNIT_HASHES[0]
 
 
-def _windows(template: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _windows(template: np.ndarray, first: np.ndarray, size: int, least: int = LEAST_PLAIN) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the windows of ``size`` words inside one text that have
     enough plain words."""
     if len(template) < size:
@@ -112,7 +117,7 @@ def _windows(template: np.ndarray, first: np.ndarray, size: int) -> tuple[np.nda
     for k in range(size):
         code = code * np.uint64(0x9E3779B97F4A7C15) + template[k:k + n]
         plain += template[k:k + n] > UNIT
-    good = plain >= min(LEAST_PLAIN, size)
+    good = plain >= min(least, size)
     for k in range(1, size):  # no window crosses into the next text
         cut = first[1:-1] - k
         good[cut[(cut >= 0) & (cut < n)]] = False
@@ -133,36 +138,59 @@ class Index:
         length = np.diff(first)
         #: An item of fewer words than a window is one window of its own length.
         self.sizes = sorted({WINDOW, *(int(n) for n in length[(length > 0) & (length < WINDOW)])})
-        code, item, start, size = [], [], [], []
+        plain_code, code, item, start, size = [], [], [], [], []
         for n in self.sizes:
             at, found = _windows(template, first, n)
+            every, verbatim = _windows(self.plain, first, n, 0)
             owner = np.searchsorted(first, at, "right") - 1
             own = length[owner] == n if n < WINDOW else np.ones(len(at), bool)
             code.append(found[own])
+            plain_code.append(verbatim[np.searchsorted(every, at[own])])
+            item.append(owner[own])
+            start.append(at[own])
+            size.append(np.full(int(own.sum()), n))
+        self.count = np.bincount(np.concatenate(item), minlength=len(items))
+        #: Entries from here on are verbatim runs.
+        self.runs = sum(map(len, item))
+        self.run_sizes = sorted({int(n) for n in np.minimum(length, VERBATIM) if n})
+        run_code = []
+        for n in self.run_sizes:
+            at, found = _windows(self.plain, first, n, 0)
+            owner = np.searchsorted(first, at, "right") - 1
+            own = np.minimum(length[owner], VERBATIM) == n
+            run_code.append(found[own])
             item.append(owner[own])
             start.append(at[own])
             size.append(np.full(int(own.sum()), n))
-        code = np.concatenate(code)
+        self.item, self.start, self.size = (np.concatenate(x) for x in (item, start, size))
+        self.by_template = self._sorted(code, 0)
+        self.by_words = self._sorted(plain_code, 0)
+        self.by_run = self._sorted(run_code, self.runs)
+        self.template, self.length = template, length
+
+    @staticmethod
+    def _sorted(codes: list[np.ndarray], first: int) -> tuple[np.ndarray, np.ndarray]:
+        """Codes in order, and the entry of each."""
+        code = np.concatenate([np.empty(0, np.uint64), *codes])
         order = np.argsort(code, kind="stable")
-        self.code, self.item, self.start = code[order], np.concatenate(item)[order], np.concatenate(start)[order]
-        self.size = np.concatenate(size)[order]
-        self.count = np.bincount(self.item, minlength=len(items))
-        self.template = template
+        return code[order], order + first
 
     def matches(self, column: pa.Array) -> list[list[dict]]:
         out: list[list[dict]] = [[] for _ in range(len(column))]
         for at, template, plain, first in templates(column):
             hits = []
-            for n in self.sizes:
-                start, code = _windows(template, first, n)
-                low = np.searchsorted(self.code, code)
-                hit = np.flatnonzero(self.code[np.minimum(low, len(self.code) - 1)] == code) if len(self.code) else []
-                for k in hit:
-                    high = np.searchsorted(self.code, code[k], "right")
-                    entry = np.arange(low[k], high)
-                    hits.append(np.stack((np.full(len(entry), start[k]), entry), axis=1))
+            for words, sizes, least, (codes, entries) in ((template, self.sizes, LEAST_PLAIN, self.by_template),
+                                                          (plain, self.sizes, 0, self.by_words),
+                                                          (plain, self.run_sizes, 0, self.by_run)):
+                for n in sizes if len(codes) else []:
+                    start, code = _windows(words, first, n, least)
+                    low = np.searchsorted(codes, code)
+                    for k in np.flatnonzero(codes[np.minimum(low, len(codes) - 1)] == code):
+                        entry = entries[low[k]:np.searchsorted(codes, code[k], "right")]
+                        entry = entry[self.size[entry] == n]
+                        hits.append(np.stack((np.full(len(entry), start[k]), entry), axis=1))
             if hits:
-                self._judge(np.concatenate(hits), plain, first, at, out)
+                self._judge(np.unique(np.concatenate(hits), axis=0), plain, first, at, out)
         return out
 
     def _judge(self, hits, plain, first, at, out) -> None:
@@ -171,11 +199,13 @@ class Index:
         hits, text, item = hits[order], text[order], item[order]
         begin = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (item[1:] != item[:-1]))))
         for low, high in zip(begin, [*begin[1:], len(hits)]):
-            entry = hits[low:high, 1]
-            cover = len(np.unique(entry)) / self.count[item[low]]
-            if cover < LEAST_COVER:
-                continue
-            changed = self._slots(hits[low:high], plain)
+            own = hits[low:high]
+            run, own = own[own[:, 1] >= self.runs], own[own[:, 1] < self.runs]
+            cover = len(np.unique(own[:, 1])) / max(self.count[item[low]], 1)
+            changed = self._slots(own, plain) if cover >= LEAST_COVER else None
+            if len(run):
+                held = np.unique(np.concatenate([np.arange(self.start[e], self.start[e] + self.size[e]) for e in np.unique(run[:, 1])]))
+                cover, changed = max(cover, len(held) / self.length[item[low]]), bool(changed)
             if changed is not None:
                 out[at + text[low]].append({"item": int(self.items[item[low]]), "cover": float(cover), "changed": changed})
 
@@ -222,7 +252,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_column: str =
                       item_text_column: str = "text") -> DataFrame:
     """``docs`` with ``leaks``: the benchmark items that each text holds.
 
-    Each has the item's id, the share of its windows that the text has (``cover``),
+    Each has the item's id, the share of its windows or words that the text has (``cover``),
     and whether names, numbers or units were ``changed``.  The benchmark is indexed
     in blocks of bounded size, and every text is compared with every block.  Null
     and empty texts hold nothing, on either side; a null item id reads -1.  All

@@ -144,3 +144,13 @@ def test_trimmed_and_mixed_quotes(spark):
             (5, "> lost words\n>> Our drum does not turn at all any more.\nSo it is.")]
     got = conversations_from_quotes(spark.createDataFrame(mail, "message_id long, text string")).collect()
     assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: 1, 4: 2, 5: 2}
+
+
+def test_verbatim_items(spark):
+    # Made-up benchmark questions: short, with names first, and long.
+    long = prose(5, 80)
+    bench = spark.createDataFrame([(1, "What is 12 times 7?"), (2, "Anna met Boris and Clara in Paris"), (3, long)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "So what is 12 times 7? Say."), (2, "anna met boris and clara in paris"), (3, "1) Anna met Boris and Clara in Paris"),
+                                  (4, "x " + " ".join(long.split()[30:55]) + " y"), (5, "What is 12 times 8?")], "doc_id long, text string")
+    assert {r.doc_id: [(x.item, x.changed) for x in r.leaks] for r in benchmark_matches(docs, bench).collect()} == {
+        1: [(1, False)], 2: [(2, False)], 3: [(2, False)], 4: [(3, False)], 5: []}
