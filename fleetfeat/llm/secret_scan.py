@@ -33,12 +33,16 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-#: Base64 in full lines and a last one of any length, as key files have it, or as one
-#: run.  Line breaks may be escaped, as in JSON.
-BREAK = r"(?:\r?\n|\\n)"
-BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_\\-])|(?<=\\n))(?:"
-                    rf"(?:(?:[A-Za-z0-9+/]{{64}}|[A-Za-z0-9+/]{{70}}|[A-Za-z0-9+/]{{76}}){BREAK})+[A-Za-z0-9+/]+={{0,2}}"
-                    r"|[A-Za-z0-9+/_-]{32,}={0,2})")
+#: Between the lines of an encoded key: a line break, which may be escaped as in JSON,
+#: with indentation and quote marks after it, or only spaces.
+BREAK = r"(?:[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>|#*]*|[\x20\t]+)"
+BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_\\-])|(?<=\\n))"
+                    r"(?:[A-Za-z0-9+/_-]{32,}|(?:M[A-Za-z]|AAAA|b3Bl)[A-Za-z0-9+/]{6,})={0,2}")
+#: Characters of an encoded key, at least.  Its lines may be shorter: keys begin with
+#: the same few letters.
+SHORTEST_KEY = 32
+#: What may follow a line of a key: a break and more base64.
+NEXT_LINE = re.compile(rf"({BREAK})([A-Za-z0-9+/]+={{0,2}})")
 HEX_BYTES = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{2}){24,}(?![0-9A-Za-z])")
 SSH_TYPES = (b"ssh-", b"ecdsa-sha2-", b"sk-ssh-", b"sk-ecdsa-")
 
@@ -111,6 +115,17 @@ def key_kind(data: bytes) -> str | None:
     return "der" if is_der_key(data) else "ssh" if is_ssh_key(data) else None
 
 
+def _line_ends(text: str, first: re.Match) -> list[int]:
+    """Ends of the lines of base64 that begin with ``first``: lines as wide as it, and
+    a last one that may be shorter."""
+    width, ends = len(first[0]), [first.end()]
+    while text[ends[-1] - 1] != "=" and (m := NEXT_LINE.match(text, ends[-1])) and len(m[2]) <= width:
+        ends.append(m.end())
+        if len(m[2]) < width:
+            break
+    return ends
+
+
 def find_secrets(text: str) -> list[Span]:
     """(start, end, kind) of every secret, in code points, by start and then kind.
 
@@ -123,13 +138,15 @@ def find_secrets(text: str) -> list[Span]:
     for m in HEX_BYTES.finditer(text):
         if kind := key_kind(bytes.fromhex(m[0])):
             found.append((*m.span(), kind))
-    for m in BASE64.finditer(text):
-        if kind := key_kind(_decoded(m[0])):
-            found.append((*m.span(), kind))
-        elif breaks := list(re.finditer(BREAK, m[0])):  # the last line may be something else
-            for start, end in ((m.start(), m.start() + breaks[-1].start()), (m.start() + breaks[-1].end(), m.end())):
-                if kind := key_kind(_decoded(text[start:end])):
-                    found.append((start, end, kind))
+    at = 0
+    while m := BASE64.search(text, at):
+        start, ends = m.start(), _line_ends(text, m)
+        # The last line may be something else, and so may the first.
+        spans = [(start, ends[-1]), *([(start, ends[-2])] if len(ends) > 1 else [])]
+        hit = next(((a, b, kind) for a, b in spans if b - a >= SHORTEST_KEY and (kind := key_kind(_decoded(text[a:b])))), None)
+        if hit:
+            found.append(hit)
+        at = hit[1] if hit else m.end()
     return sorted(set(found), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -154,3 +154,14 @@ def test_verbatim_items(spark):
                                   (4, "x " + " ".join(long.split()[30:55]) + " y"), (5, "What is 12 times 8?")], "doc_id long, text string")
     assert {r.doc_id: [(x.item, x.changed) for x in r.leaks] for r in benchmark_matches(docs, bench).collect()} == {
         1: [(1, False)], 2: [(2, False)], 3: [(2, False)], 4: [(3, False)], 5: []}
+
+
+def test_wrapped_keys():
+    # A key made up for the test: a number and zero bytes.
+    key = base64.b64encode(b"\x30\x78\x02\x01\x00\x04\x73" + bytes(115)).decode()
+    for width in (20, 48, 64, 100):
+        for line_break in ("\n    ", "\n> ", "\n> > ", " ", "\\n  "):
+            body = line_break.join(key[k:k + width] for k in range(0, len(key), width))
+            for before, after in (("key: |" + line_break, "\nnext: 1"), ("-----BEGIN PRIVATE KEY-----" + line_break, line_break + "-----END PRIVATE KEY-----")):
+                text = before + body + after
+                assert [(text[a:b], kind) for a, b, kind in find_secrets(text)] == [(body, "der")], text
