@@ -1,11 +1,12 @@
 """Toxicity scores from weak supervision.
 
-Many weak voters look at a text: a short lexicon of insults, shouting and masking
-patterns, and words or word beginnings that labelled texts suggest.  A generative
+Many weak voters look at a text: a lexicon by category and language, shouting, masking
+and threat patterns, and words or word beginnings that labelled texts suggest.  A generative
 model of the votes estimates, by expectation maximisation, how often each voter
 fires on toxic and on clean texts, and discounts voters whose errors go together.
 Its posterior labels train a linear classifier on words and word beginnings, which
-scores all texts.
+scores all texts.  Lexicon words that labelled texts hardly show, and threats, count as
+toxic by themselves.
 """
 
 from __future__ import annotations
@@ -23,17 +24,45 @@ from fleetfeat.session import ship_package
 
 #: Labelled texts that the classifier is fitted on, at most.
 FIT_ROWS = 20_000
-#: Words and word beginnings that can vote and carry weight, at most.
+#: Words and word beginnings beside the lexicon that can vote and carry weight, at most.
 VOCABULARY = 1024
 TOXIC_FROM = 0.7
+#: Log odds of a text whose only sign is one insult that the labels do not show, or a threat.
+ALONE = 2.0
+#: Toxic texts that must hold a word before it can vote.
+LEAST_TEXTS = 3
 #: How many times more often a voting word occurs in toxic texts than in clean ones.
 TELLING = 20
 #: Voters whose errors correlate less count as independent.
 CORRELATED = 0.3
-LEXICON = "idiot moron stupid loser scum trash pathetic worthless disgusting clown".split()
+LEXICON = {
+    ("insult", "en"): """idiot idiots idiotic moron morons moronic imbecile imbeciles stupid dumbass dimwit halfwit nitwit
+        loser losers scum scumbag scumbags trash pathetic worthless disgusting clown clowns douchebag jackass cretin
+        lowlife crybaby dipshit shithead dickhead numbskull dunce braindead""",
+    ("insult", "de"): """idiot idioten vollidiot dummkopf trottel schwachkopf arschloch arschlöcher drecksau mistkerl
+        hurensohn schlampe abschaum missgeburt wichser vollpfosten""",
+    ("insult", "es"): """idiota idiotas imbécil imbéciles estúpido estúpida gilipollas cabrón cabrones pendejo pendeja
+        hijoputa malnacido subnormal capullo zorra escoria""",
+    ("insult", "fr"): """idiote imbécile imbéciles connard connards connasse salaud salope enculé abruti abrutie crétin
+        ordure bouffon débile""",
+    ("insult", "it"): "stronzo stronza coglione deficiente cretino cretina bastardo puttana",
+    ("insult", "pt"): "babaca otário otária cretino desgraçado vagabunda imbecil",
+    ("profanity", "en"): """fuck fucks fucked fucker fuckers fucking motherfucker motherfuckers bullshit asshole assholes
+        bitch bitches bastard bastards cunt cunts wanker twat slut sluts whore""",
+    ("profanity", "de"): "scheisse scheiße verpiss fick ficken gefickt",
+    ("profanity", "es"): "mierda joder jódete puta putas coño",
+    ("profanity", "fr"): "merde putain foutre niquer",
+    ("dehumanising", "en"): "subhuman subhumans vermin degenerate degenerates",
+    ("dehumanising", "de"): "untermensch untermenschen ungeziefer",
+}
+INSULTS = sorted({word for words in LEXICON.values() for word in words.split()})
+#: Threats and calls to self-harm, in English, German, Spanish and French.
+THREATS = (r"(?i)\b(?:(?:i|we)(?:['’]ll| will|['’]m going to| am going to|['’]re going to) (?:kill|hurt|stab|shoot|strangle|beat) (?:you|him|her|them)\b"
+           r"|kill yourself|(?:hope|wish) you(?: would|['’]d)? die\b|you (?:deserve|ought) to die\b"
+           r"|ich bring(?:e)? (?:dich|euch) um\b|te voy a matar|ojalá te mueras|je vais te tuer|va crever)")
 #: Shouting, masked words, and insults addressed to somebody.
 PATTERNS = [r"!{3,}", r"\p{L}\*{2,}\p{L}?", r"(?i)\byou(?:'re| are)? (?:an? |such )?(?:\p{L}+ )?(?:idiot|moron|loser|clown)",
-            r"\b\p{Lu}{4,}(?: \p{Lu}{4,}){2,}"]
+            r"\b\p{Lu}{4,}(?: \p{Lu}{4,}){2,}", r"(?i)\b(?:shut up|go to hell|get lost|nobody (?:likes|wants) you)\b", THREATS]
 _BEGINNINGS = (4, 5, 6, 8)
 
 
@@ -122,7 +151,7 @@ def fit_linear(rows: np.ndarray, labels: np.ndarray, steps: int = 400, rate: flo
 
 @dataclass
 class ToxicityModel:
-    """A linear classifier on words and word beginnings; at most ``VOCABULARY``."""
+    """A linear classifier on words and word beginnings."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -151,16 +180,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, i
                          .select(F.lower("text").alias("lower"), (F.col("label") > 0).alias("label"),
                                  F.array(*[F.col("text").rlike(p) for p in PATTERNS]).alias("patterns")), "labelled")
     classes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    lexicon = _word_hashes(LEXICON)
+    lexicon = np.unique(_word_hashes(INSULTS))
     n_toxic, n_clean = classes.get(True, 0), classes.get(False, 0)
     if not n_toxic or not n_clean:
-        return ToxicityModel(np.sort(lexicon), np.full(len(lexicon), 6.0), -3.0)
+        return ToxicityModel(lexicon, np.full(len(lexicon), 6.0), -3.0)
 
     counts = (sample.select("lower", "label").mapInArrow(_counted, "feature long, toxic long, clean long")
               .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     often, seldom = (F.col("toxic") + 0.5) / (n_toxic + 1), (F.col("clean") + 0.5) / (n_clean + 1)
-    telling = (counts.where((F.col("toxic") >= max(3, n_toxic // 100)) & (often > TELLING * seldom))
-               .orderBy(F.desc(often - seldom), "feature").limit(VOCABULARY - len(lexicon)).toPandas())
+    telling = (counts.where((F.col("toxic") >= LEAST_TEXTS) & (often > TELLING * seldom))
+               .orderBy(F.desc(often - seldom), "feature").limit(VOCABULARY).toPandas())
     vocabulary = np.unique(np.concatenate((telling["feature"].to_numpy(np.int64).view(np.uint64), lexicon)))
 
     known = spark.sparkContext.broadcast(vocabulary)
@@ -181,7 +210,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, i
     votes = np.column_stack((words, any_insult, np.array([r["patterns"] for r in rows], np.uint8), ~words.any(axis=1), truth))
     first = [np.clip((votes[truth == k].sum(axis=0) + 0.01) / (n + 1), 1e-6, 0.999) for k, n in ((True, n_toxic), (False, n_clean))]
     posterior = fit_votes(votes, *first, prior=n_toxic / len(rows))
-    return ToxicityModel(vocabulary, *fit_linear(words, posterior))
+    weights, bias = fit_linear(words, posterior)
+    unseen = np.isin(vocabulary, lexicon) & (words.sum(axis=0, dtype=np.int64) < LEAST_TEXTS)
+    weights[unseen] = np.maximum(weights[unseen], ALONE - bias)
+    return ToxicityModel(vocabulary, weights, bias)
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> Column:
@@ -194,7 +226,9 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     def score(column: pa.Array) -> pa.Array:
         return pa.array(shared.value.score(column), pa.float64())
 
-    return score(F.lower(text_of(docs, text_column)))
+    text = text_of(docs, text_column)
+    threat = F.when(text.rlike(THREATS), F.lit(float(1 / (1 + np.exp(-ALONE))))).otherwise(0.0)
+    return F.greatest(score(F.lower(text)), threat)
 
 
 def held_out(id_column: Column) -> Column:

@@ -165,3 +165,12 @@ def test_wrapped_keys():
             for before, after in (("key: |" + line_break, "\nnext: 1"), ("-----BEGIN PRIVATE KEY-----" + line_break, line_break + "-----END PRIVATE KEY-----")):
                 text = before + body + after
                 assert [(text[a:b], kind) for a, b, kind in find_secrets(text)] == [(body, "der")], text
+
+
+def test_rare_toxic_words(spark):
+    # Made-up texts: each toxic word is in 4 of 500 toxic texts; the insult and the threat are in none.
+    rows = [(k, prose(k, 30) + ("" if k % 5 else f" {chr(97 + k // 20 % 25)}{chr(97 + k // 500)}zorg"), int(k % 5 == 0)) for k in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    texts = spark.createDataFrame([(prose(5000, 30) + " cazorg",), ("Du Vollidiot",), ("I will kill you",), (prose(5001, 30),)], "text string")
+    assert [r[0] >= 0.7 for r in texts.select(toxicity_score(texts, model)).collect()] == [True, True, True, False]
