@@ -94,8 +94,8 @@ def _pieces(known):
 
 
 def _phrases(batches):
-    """Pieces (run, part, least, most, piece), those of one run together by rising least
-    document, to the phrases that documents of a part repeat: (part, phrase, firsts).
+    """Pieces (run, part, doc, piece), those of one run together by rising document, to the
+    phrases that a document repeats: (part, phrase, firsts).
 
     ``firsts`` has, for each window of the phrase, the first document that has it.
     """
@@ -108,14 +108,14 @@ def _phrases(batches):
 
     for _, group in groupby(rows, itemgetter(0)):
         first_with: dict[bytes, int] = {}
-        for _, part, least, most, piece in group:
+        for _, part, doc, piece in group:
             words = piece.split(b" ")
             starts = [0]
             for word in words:
                 starts.append(starts[-1] + len(word) + 1)
-            first = [first_with.setdefault(piece[starts[k]:starts[k + WINDOW] - 1], least) for k in range(len(words) - WINDOW + 1)]
+            first = [first_with.setdefault(piece[starts[k]:starts[k + WINDOW] - 1], doc) for k in range(len(words) - WINDOW + 1)]
             k = 0
-            for repeated, some in groupby(first, lambda doc: doc < most):
+            for repeated, some in groupby(first, doc.__gt__):
                 some = list(some)
                 if repeated:
                     part_of.append(part)
@@ -209,17 +209,15 @@ def without_repeated_phrases(docs: DataFrame, id_column: str = "doc_id", text_co
     repeated = materialise(runs.groupBy("run").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").select("run"),
                            "repeated-runs")
     if repeated.limit(KNOWN_RUNS + 1).count() <= KNOWN_RUNS:
-        known = np.sort(repeated.toPandas()["run"].to_numpy(np.int64))
+        known = np.sort(repeated.toArrow().column("run").to_numpy())
         pieces = named.mapInArrow(_pieces(spark.sparkContext.broadcast(known)), "run long, part long, doc long, piece binary") if len(known) else None
     else:
         of_doc = runs.join(repeated, "run").groupBy("doc").agg(F.collect_set("run").alias("runs"))
         pieces = named.join(of_doc, "doc").select("doc", "part", "text", "runs").mapInArrow(_pieces(None), "run long, part long, doc long, piece binary")
     phrases = spark.createDataFrame([], "part long, phrase binary, firsts array<long>")
     if pieces is not None:
-        met = pieces.groupBy("run", "part", "piece").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
-        ordered = met.repartition("run").sortWithinPartitions("run", "least").select("run", "part", "least", "most", "piece")
-        confirmed = ordered.mapInArrow(_phrases, phrases.schema)
-        phrases = materialise(confirmed.groupBy("part", "phrase").agg(F.first("firsts").alias("firsts")), "phrases")
+        met = pieces.repartition("run").sortWithinPartitions("run", "doc").select("run", "part", "doc", "piece")
+        phrases = materialise(met.mapInArrow(_phrases, phrases.schema), "phrases")
     kept = docs.groupBy("part").cogroup(phrases.groupBy("part")).applyInArrow(_remove, "doc long, n_words long, n_removed long, text string")
     return kept.withColumnRenamed("doc", id_column)
 
