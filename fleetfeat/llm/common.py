@@ -37,14 +37,6 @@ def text_of(df: DataFrame, column: str = "text"):
     return F.coalesce(df[column].cast("string"), F.lit(""))
 
 
-def with_columns(df: DataFrame, **columns) -> DataFrame:
-    """``df`` plus ``columns``; existing columns of those names (in any letter
-    case) are replaced, and the new ones come last."""
-    new = {name.lower() for name in columns}
-    kept = [df[f"`{c}`"] for c in df.columns if c.lower() not in new]
-    return df.select(*kept, *[value.alias(name) for name, value in columns.items()])
-
-
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     """The ``documents`` table of a tables folder."""
     return spark.read.parquet(f"{tables.rstrip('/')}/documents.parquet")
