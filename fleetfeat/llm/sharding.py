@@ -19,7 +19,7 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetfeat.llm.common import documents, with_columns
+from fleetfeat.llm.common import documents
 
 SHARDS = 40
 VIRTUAL_NODES = 64
