@@ -101,20 +101,49 @@ def test_replay_messages_match_sql(spark, folder):
 
 
 def test_replay_delivers_in_order_and_resumes(spark, tmp_path):
-    from fleetfeat.streaming.replay import deliver, replay_messages, write_messages
+    from fleetfeat.streaming.replay import deliver, delivered, parquet_sink, replay_messages, write_messages
     raw = spark.read.parquet(tables_dir("sf0.001") + "/telemetry_raw.parquet").limit(200)
-    msgs = str(tmp_path / "msgs")
-    write_messages(replay_messages(raw, 25), msgs)
-    seen = []
-
-    def sink(df, batch_id):
-        seen.append((batch_id, sorted(r.seq for r in df.select("seq").collect())))
-
-    deliver(spark, msgs, sink, str(tmp_path / "ck"), per_batch=25)
-    flat = [s for _, seqs in seen for s in seqs]
-    total = spark.read.parquet(msgs).count()
-    assert flat == list(range(total))
-    assert all(len(seqs) == 25 for _, seqs in seen[:-1])
+    msgs, out = str(tmp_path / "msgs"), str(tmp_path / "out")
+    write_messages(replay_messages(raw, 10), msgs)
+    total, store, seen = spark.read.parquet(msgs).count(), parquet_sink(out), []
+
+    def breaks_after(n):
+        def sink(df, trigger_id):
+            store(df, trigger_id)
+            seen.append([r.seq for r in df.sort("seq").collect()])
+            if len(seen) == n:  # the messages are stored, but the trigger is not acknowledged
+                raise RuntimeError("the consumer went away")
+        return sink
+
+    with pytest.raises(Exception, match="consumer went away"):
+        deliver(spark, msgs, breaks_after(4), str(tmp_path / "ck"), per_batch=10, batches_per_trigger=2)
+    assert delivered(spark, out).count() == 80
+    deliver(spark, msgs, breaks_after(None), str(tmp_path / "ck"), per_batch=10, batches_per_trigger=2)
+    assert seen[3] == seen[4] == list(range(60, 80))
+    assert [s for part in seen[:3] + seen[4:] for s in part] == list(range(total))
+    got = delivered(spark, out)
+    want = spark.read.parquet(msgs)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("position", ["earliest", "latest"])
+def test_start_position_holds_across_restarts(spark, tmp_path, position):
+    files = _write_parts(spark, tmp_path)
+    src, root, board = str(tmp_path / "src"), str(tmp_path / "raw"), str(tmp_path / "board")
+    os.makedirs(src)
+    _publish(files, src, 0, 2)
+    for stop in (2, 3, 4):
+        _publish(files, src, stop - 1 if stop > 2 else 2, stop)
+        stream = sio.telemetry_stream(spark, src, 1)
+        sio.run_to_end(J.run_raw_sink(spark, stream, root, position=position))
+        sio.run_to_end(J.run_status_board(stream, board, position))
+    heard = spark.read.schema(J.schemas.TELEMETRY).parquet(*map(str, files[0 if position == "earliest" else 2:]))
+    got = spark.read.parquet(f"{root}/raw").select(*heard.columns)
+    assert got.exceptAll(heard).count() == 0 and heard.exceptAll(got).count() == 0
+    want, status = J.machine_status(heard), J.status_board(spark, board)
+    assert sorted(map(str, status.collect())) == sorted(map(str, want.collect()))
+    with pytest.raises(ValueError):
+        J.run_raw_sink(spark, stream, root, position="middle")
 
 
 def test_stream_scoring_records(spark):
