@@ -170,3 +170,74 @@ def test_daily_batch_rerun_replaces_days(spark, tmp_path):
     from fleetfeat.operators.online import read_current
     online = read_current(spark, str(tmp_path / "online" / "online"))
     assert online.count() == b.select("Machine_ID").distinct().count()
+
+
+def test_dedupe_and_hopping_windows_continue_after_a_restart(spark, tmp_path):
+    files = _write_parts(spark, tmp_path)
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    for start, stop in ((0, 2), (2, 4)):
+        _publish(files, src, start, stop)
+        stream = sio.telemetry_stream(spark, src, 1)
+        sio.run_to_end(J.run_dedupe(stream, str(tmp_path / "dedupe")))
+        sio.run_to_end(sio.write_parquet(J.hopping_vibration(stream), str(tmp_path / "hop"), str(tmp_path / "hop-checkpoint")))
+    whole = sio.telemetry_stream(spark, tables_dir("sf0.001"))
+    sio.run_to_end(J.run_dedupe(whole, str(tmp_path / "dedupe-once")))
+    got, want = (J.deduped(spark, str(tmp_path / name)) for name in ("dedupe", "dedupe-once"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    windows = spark.read.parquet(str(tmp_path / "hop"))
+    assert windows.count() == windows.select("Machine_ID", "window_start").distinct().count() > 0
+
+
+def test_alerts_continue_after_a_restart(spark, tmp_path):
+    path, src = tables_dir("sf0.001"), str(tmp_path / "src")
+    rows = spark.read.schema(J.schemas.PREDICTIONS).parquet(path + "/predictions.parquet")
+    for part in (0, 1):
+        rows.where(F.pmod(F.xxhash64("source_timestamp"), F.lit(2)) == part).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(J.schemas.PREDICTIONS).parquet(src)
+        sio.run_to_end(J.stream_alerts(spark, stream, str(tmp_path / "alerts")))
+    got, want = spark.read.parquet(str(tmp_path / "alerts/alerts")).drop("batch_id"), J.alerts_of(rows)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_record_windows_need_the_same_memory_for_ten_times_the_rows():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    from fleetfeat.streaming.sliding import _windows
+    names = ["key", "fresh", "arrival", "t", "code", "v", "max"]
+
+    def peak(n):
+        def batches():
+            for at in range(0, n, 1000):
+                t = np.arange(at, at + 1000)
+                yield pa.record_batch([pa.array(np.ones(1000, np.int64)), pa.array([True] * 1000), pa.array(t * 1_000_000), pa.array(t * 1000),
+                                       pa.array(t), pa.array(t % 7.0)], names[:6])
+        tracemalloc.start()
+        rows = sum(batch.num_rows for batch in _windows([J.SlidingAgg("max", "v", "max", 600_000)], ["v"], J.GRACE_MS, names)(batches()))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == n + 721  # and what stays in reach: twelve minutes, both ends included
+        return most
+
+    peak(2000)
+    assert peak(40_000) < 1.2 * peak(4_000)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    from fleetfeat.operators.online import Versions, complete_versions, read_current
+    root = str(tmp_path / "table")
+    table = Versions(root)
+    rows = spark.range(500).select(F.col("id").alias("k"), F.lit(1).alias("t"), F.lit(0.5).alias("v"))
+    table.merge(rows, 1, ["k"], ["t"])
+    change = spark.createDataFrame([(7, 2, 0.1), (8, 0, 9.0), (500, 1, 1.0)], "k long, t int, v double")
+    for version in (2, 2, 3):
+        table.merge(change, version, ["k"], ["t"])
+    assert len([d for d in os.listdir(f"{root}/version=2") if d.startswith("_bucket=")]) <= 3
+    got = {r["k"]: (r["t"], r["v"]) for r in read_current(spark, root).collect()}
+    assert got == {k: (1, 0.5) for k in range(500)} | {7: (2, 0.1), 500: (1, 1.0)}
+    for version in (4, 5):
+        table.merge(rows, version, ["k"], ["t"])
+    assert complete_versions(spark, root) == [4, 5]
