@@ -49,12 +49,21 @@ def test_read_corpus(spark, tmp_path):
     (tmp_path / "machine_1.txt").write_text("Bearing replaced.\r\nVibration normal.\n", encoding="utf-8")
     (tmp_path / "empty.txt").write_text("", encoding="utf-8")
     (tmp_path / "skip.md").write_text("not a note", encoding="utf-8")
+    (tmp_path / "broken.TXT").write_bytes(b"Filter cleaned \xff")
     rows = {r.source: r for r in read_corpus(spark, str(tmp_path)).collect()}
-    assert set(rows) == {"machine_1.txt"}
+    assert set(rows) == {"machine_1.txt", "broken.TXT"}
+    assert (rows["broken.TXT"].status, rows["broken.TXT"].text) == ("failed", None)
+    assert rows["machine_1.txt"].status == "loaded"
     assert rows["machine_1.txt"].text.startswith("Bearing replaced.\r\n")
     assert rows["machine_1.txt"].doc_type == "maintenance_log"
 
 
+def test_flag_from_forest_label(spark):
+    from fleetfeat.functions.telemetry import flag_from_label
+    rows = spark.createDataFrame([(-1,), (1,), (None,), (0,)], "label int").select(flag_from_label("label")).collect()
+    assert [r[0] for r in rows] == [1, 0, None, None]
+
+
 def test_small_column_helpers(spark):
     df = spark.createDataFrame([(1, "a", 2.0, 1)], "Machine_ID long, phase string, v double, is_anomaly int")
     assert split_columns(df) == (["v"], ["phase"])
