@@ -20,6 +20,7 @@ import binascii
 import hashlib
 import json
 import re
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -115,12 +116,28 @@ def key_kind(data: bytes) -> str | None:
     return "der" if is_der_key(data) else "ssh" if is_ssh_key(data) else None
 
 
-def _line_ends(text: str, first: re.Match) -> list[int]:
+def _key_size(text: str) -> int:
+    """Bytes of the key whose encoding begins with ``text``, by its first bytes: 0 if they
+    begin no key, and the largest number if they do not tell."""
+    head = _decoded(text[:min(len(text.rstrip("=")), 24) // 4 * 4])
+    if head[:1] == b"\x30" and len(head) > 1:
+        n = head[1] & 0x7F
+        if not head[1] & 0x80:
+            return 2 + n
+        return 2 + n + int.from_bytes(head[2:2 + n], "big") if 1 <= n <= 4 and len(head) >= 2 + n else 0
+    opens_ssh = b"openssh-key-v1\x00".startswith(head[:15])
+    length = int.from_bytes(head[:4], "big")
+    named = length <= 64 and any(head[4:4 + length].startswith(kind[:len(head) - 4]) for kind in SSH_TYPES)
+    return sys.maxsize if len(head) > 4 and (opens_ssh or named) else 0
+
+
+def _line_ends(text: str, first: re.Match, size: int) -> list[int]:
     """Ends of the lines of base64 that begin with ``first``: lines as wide as it, and
-    a last one that may be shorter."""
-    width, ends = len(first[0]), [first.end()]
-    while text[ends[-1] - 1] != "=" and (m := NEXT_LINE.match(text, ends[-1])) and len(m[2]) <= width:
+    a last one that may be shorter, until they hold ``size`` bytes."""
+    width, ends, chars = len(first[0]), [first.end()], len(first[0])
+    while chars * 3 < size * 4 and text[ends[-1] - 1] != "=" and (m := NEXT_LINE.match(text, ends[-1])) and len(m[2]) <= width:
         ends.append(m.end())
+        chars += len(m[2])
         if len(m[2]) < width:
             break
     return ends
@@ -140,7 +157,11 @@ def find_secrets(text: str) -> list[Span]:
             found.append((*m.span(), kind))
     at = 0
     while m := BASE64.search(text, at):
-        start, ends = m.start(), _line_ends(text, m)
+        size = _key_size(m[0])
+        if not size:
+            at = m.end()
+            continue
+        start, ends = m.start(), _line_ends(text, m, size)
         # The last line may be something else, and so may the first.
         spans = [(start, ends[-1]), *([(start, ends[-2])] if len(ends) > 1 else [])]
         hit = next(((a, b, kind) for a, b in spans if b - a >= SHORTEST_KEY and (kind := key_kind(_decoded(text[a:b])))), None)
