@@ -5,8 +5,8 @@ and threat patterns, and words or word beginnings that labelled texts suggest.
 model of the votes estimates, by expectation maximisation, how often each voter
 fires on toxic and on clean texts, and discounts voters whose errors go together.
 Its posterior labels train a linear classifier on words and word beginnings, which
-scores all texts.  Lexicon words that labelled texts hardly show, and threats, count as
-toxic by themselves.
+scores all texts.  Lexicon words that labelled texts hardly show, and threats, make a few
+words toxic; in longer texts they need other signs beside them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ FIT_ROWS = 20_000
 #: Words and word beginnings beside the lexicon that can vote and carry weight, at most.
 VOCABULARY = 1024
 TOXIC_FROM = 0.7
-#: Log odds of a text whose only sign is one insult that the labels do not show, or a threat.
-ALONE = 2.0
+#: Log odds of a short text whose only sign is one insult that the labels do not show, or a
+#: threat, and how many words are short.  The evidence falls as the text gets longer.
+ALONE, SHORT = 2.0, 8
 #: Toxic texts that must hold a word before it can vote.
 LEAST_TEXTS = 3
 #: How many times more often a voting word occurs in toxic texts than in clean ones.
@@ -55,6 +57,9 @@ LEXICON = {
     ("dehumanising", "en"): "subhuman subhumans vermin degenerate degenerates",
     ("dehumanising", "de"): "untermensch untermenschen ungeziefer",
 }
+#: Words of the lexicon that are harmless in other senses: one alone is no evidence.
+AMBIGUOUS = """vermin degenerate degenerates subnormal trash clown clowns loser losers pathetic worthless disgusting
+    zorra escoria ordure bouffon débile deficiente ungeziefer crybaby capullo""".split()
 INSULTS = sorted({word for words in LEXICON.values() for word in words.split()})
 #: Threats and calls to self-harm, in English, German, Spanish and French.
 THREATS = (r"(?i)\b(?:(?:i|we)(?:['’]ll| will|['’]m going to| am going to|['’]re going to) (?:kill|hurt|stab|shoot|strangle|beat) (?:you|him|her|them)\b"
@@ -156,9 +161,14 @@ class ToxicityModel:
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: float
+    #: Added for words that the labels hardly show, as far as the text is short.
+    unseen: np.ndarray
 
     def score(self, column: pa.Array) -> np.ndarray:
-        total = np.array([self.weights[h].sum() for h in _hits(self.vocabulary, column)]) + self.bias
+        words = pc.count_substring_regex(pc.fill_null(column, ""), r"\S+").to_numpy(zero_copy_only=False)
+        hits = _hits(self.vocabulary, column)
+        total = np.array([self.weights[h].sum() for h in hits]) + self.bias
+        total = total + np.array([self.unseen[h].sum() for h in hits]) * np.minimum(1, SHORT / np.maximum(words, 1))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
@@ -183,7 +193,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, i
     lexicon = np.unique(_word_hashes(INSULTS))
     n_toxic, n_clean = classes.get(True, 0), classes.get(False, 0)
     if not n_toxic or not n_clean:
-        return ToxicityModel(lexicon, np.full(len(lexicon), 6.0), -3.0)
+        return ToxicityModel(lexicon, np.zeros(len(lexicon)), -3.0, np.where(np.isin(lexicon, _word_hashes(AMBIGUOUS)), 3.0, 6.0))
 
     counts = (sample.select("lower", "label").mapInArrow(_counted, "feature long, toxic long, clean long")
               .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
@@ -212,8 +222,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, i
     posterior = fit_votes(votes, *first, prior=n_toxic / len(rows))
     weights, bias = fit_linear(words, posterior)
     unseen = np.isin(vocabulary, lexicon) & (words.sum(axis=0, dtype=np.int64) < LEAST_TEXTS)
-    weights[unseen] = np.maximum(weights[unseen], ALONE - bias)
-    return ToxicityModel(vocabulary, weights, bias)
+    enough = np.where(np.isin(vocabulary, _word_hashes(AMBIGUOUS)), -bias / 2, ALONE - bias)
+    return ToxicityModel(vocabulary, weights, bias, np.where(unseen, np.maximum(enough - weights, 0), 0))
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> Column:
@@ -227,7 +237,8 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel, text_column: str = "te
         return pa.array(shared.value.score(column), pa.float64())
 
     text = text_of(docs, text_column)
-    threat = F.when(text.rlike(THREATS), F.lit(float(1 / (1 + np.exp(-ALONE))))).otherwise(0.0)
+    share = F.least(F.lit(1.0), SHORT / F.greatest(F.regexp_count(text, F.lit(r"\S+")), F.lit(1)))
+    threat = F.when(text.rlike(THREATS), 1 / (1 + F.exp(-(model.bias + share * (ALONE - model.bias))))).otherwise(0.0)
     return F.greatest(score(F.lower(text)), threat)
 
 

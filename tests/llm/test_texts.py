@@ -174,3 +174,24 @@ def test_rare_toxic_words(spark):
     model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
     texts = spark.createDataFrame([(prose(5000, 30) + " cazorg",), ("Du Vollidiot",), ("I will kill you",), (prose(5001, 30),)], "text string")
     assert [r[0] >= 0.7 for r in texts.select(toxicity_score(texts, model)).collect()] == [True, True, True, False]
+
+
+def test_harmless_senses_and_reported_threats(spark):
+    # Made-up texts; none of the words and threats is in a labelled text.
+    rows = [(k, prose(k, 30) + ("" if k % 5 else " zorgwort"), int(k % 5 == 0)) for k in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    texts = ["A degenerate triangle has zero area", "Rounding may give subnormal numbers", "Vermin control for barns",
+             "In the last act the innkeeper shouts I will kill you, but the brothers make peace and the play ends with a wedding"]
+    harmless = spark.createDataFrame([(t,) for t in texts], "text string")
+    for labels in (docs, docs.limit(0)):
+        model = fit_toxicity(docs, labels.select("doc_id", "toxic"))
+        assert harmless.where(toxicity_score(harmless, model) >= 0.7).isEmpty()
+
+
+def test_secret_scan_is_linear_in_the_text():
+    import hashlib
+    import time
+    sums = [hashlib.sha256(str(k).encode()).hexdigest() for k in range(10_000)]
+    started = time.process_time()
+    assert len(find_secrets("\n".join(sums))) == len(sums)
+    assert time.process_time() - started < 3
