@@ -3,8 +3,9 @@
 A batch of changes has a signed row for each text that came (+1) or went (-1); a
 revised text is both.  Its token counts are summed by source, language and
 tokenizer version, and the sums are appended to the store.  Totals are the sum of
-all batches.  A batch counts once, however often it is committed: the first
-complete attempt stands, and Spark publishes an attempt's rows only as a whole.
+all batches.  A batch counts once, however often it is committed: every attempt has a
+folder of its own, which counts only once it is complete, and the first complete
+attempt stands.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import secrets
 import time
-import uuid
 from dataclasses import dataclass
 from functools import cache
 
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfeat.llm.common import text_of
-from fleetfeat.session import path_exists, ship_package
+from fleetfeat.operators.online import complete_versions, publish
+from fleetfeat.session import ship_package
 
 #: How the byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,23 +77,24 @@ def count_changes(changes: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             .select("source", "lang", F.lit(tokenizer.version).alias("tokenizer"), *SUMS))
 
 
-def _attempts(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store)
+def _attempts(spark: SparkSession, store: str) -> DataFrame | None:
+    """The rows of all complete attempts."""
+    complete = complete_versions(spark, store)
+    return spark.read.parquet(*[f"{store.rstrip('/')}/version={v}" for v in complete]) if complete else None
 
 
 def commit_batch(spark: SparkSession, store: str, batch: str, changes: DataFrame, tokenizer: Tokenizer) -> bool:
     """Add a batch of changes to the totals in ``store``; False if it was in already.
 
-    The same batch may be committed for several tokenizers.  An attempt that fails
-    leaves nothing, so it can be repeated.
+    The same batch may be committed for several tokenizers.  What an attempt that
+    failed has left is never read, so it can be repeated.
     """
-    if path_exists(spark, store):
-        same = (F.col("batch") == batch) & (F.col("tokenizer") == tokenizer.version)
-        if not _attempts(spark, store).where(same).isEmpty():
-            return False
-    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    counted = count_changes(changes, tokenizer).withColumns({"batch": F.lit(batch), "attempt": F.lit(attempt)})
-    counted.write.mode("append").parquet(store)
+    before = _attempts(spark, store)
+    if before is not None and not before.where((F.col("batch") == batch) & (F.col("tokenizer") == tokenizer.version)).isEmpty():
+        return False
+    # Attempts are numbered by time; the last digits keep writers at the same moment apart.
+    attempt = time.time_ns() // 1_000_000 * 1_000_000 + secrets.randbelow(1_000_000)
+    publish(count_changes(changes, tokenizer).withColumns({"batch": F.lit(batch), "attempt": F.lit(attempt)}), store, attempt)
     return True
 
 
@@ -99,6 +102,8 @@ def totals(spark: SparkSession, store: str) -> DataFrame:
     """(source, lang, tokenizer, documents, tokens, bytes) over all batches; groups
     whose documents have all gone are left out."""
     rows = _attempts(spark, store)
+    if rows is None:
+        raise FileNotFoundError(f"no batch has been committed to {store}")
     first = rows.groupBy("batch", "tokenizer").agg(F.min("attempt").alias("attempt"))
     return (rows.join(first, ["batch", "tokenizer", "attempt"]).groupBy(*GROUP)
             .agg(*[F.sum(c).alias(c) for c in SUMS]).where("documents <> 0 or tokens <> 0"))

@@ -2,6 +2,7 @@
 
 import base64
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -125,6 +126,16 @@ def test_token_totals(spark, odd_docs, no_docs, tmp_path):
     assert left.where("source = 'a'").isEmpty()
     assert left.agg(F.sum("documents")).first()[0] == odd_docs.where("source is null or source <> 'a'").count()
 
+    # A crash while a batch is published leaves part of its files and no success marker.
+    want = sorted(map(str, left.collect()))
+    more = spark.createDataFrame([(s, "en", "ab", 1) for s in "pqrs"], "source string, lang string, text string, sign int")
+    assert commit_batch(spark, store, "d", more, tokenizer)
+    whole = sorted(map(str, totals(spark, store).collect()))
+    (tmp_path / "store" / max(os.listdir(store)) / "_SUCCESS").unlink()
+    assert sorted(map(str, totals(spark, store).collect())) == want
+    assert commit_batch(spark, store, "d", more, tokenizer) and not commit_batch(spark, store, "d", more, tokenizer)
+    assert sorted(map(str, totals(spark, store).collect())) == whole
+
 
 def test_conversations(spark):
     # Made-up mail: 2 answers 1, 3 answers 2, 4 answers 1, and 9 quotes nobody.
