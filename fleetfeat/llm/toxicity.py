@@ -126,14 +126,20 @@ def fit_votes(votes: np.ndarray, toxic: np.ndarray, clean: np.ndarray, prior: fl
     """
     votes = votes.astype(np.float32)
     weight = np.ones(votes.shape[1], np.float32)
+    both = (votes.T @ votes).astype(np.float64)
     for _ in range(rounds):
-        score = votes @ (weight * np.log(toxic / clean)) + np.log(prior / (1 - prior))
+        score = votes @ (weight * np.log(toxic / clean)).astype(np.float32) + np.log(prior / (1 - prior))
         posterior = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
-        toxic = np.clip((posterior @ votes + 1) / (posterior.sum() + 20), 1e-5, 0.999)
-        clean = np.clip(((1 - posterior) @ votes + 0.01) / ((1 - posterior).sum() + 20), 1e-6, 0.999)
-        error = votes - np.outer(posterior, toxic) - np.outer(1 - posterior, clean)
-        error /= np.sqrt((error ** 2).sum(axis=0)) + 1e-6
-        together = error.T @ error
+        label = np.column_stack((posterior, 1 - posterior)).astype(np.float32)
+        fired = (votes.T @ label).astype(np.float64)
+        toxic = np.clip((fired[:, 0] + 1) / (posterior.sum() + 20), 1e-5, 0.999)
+        clean = np.clip((fired[:, 1] + 0.01) / ((1 - posterior).sum() + 20), 1e-6, 0.999)
+        # Products of the errors, votes minus expected votes, without a table of errors.
+        rate = np.stack((toxic, clean))
+        crossed = fired @ rate
+        together = both - crossed - crossed.T + rate.T @ (label.T @ label).astype(np.float64) @ rate
+        size = np.sqrt(np.maximum(np.diag(together), 0)) + 1e-6
+        together /= np.outer(size, size)
         np.fill_diagonal(together, 0)
         weight = 1 / (1 + np.where(together > CORRELATED, together, 0).sum(axis=1))
     return posterior
@@ -148,7 +154,7 @@ def fit_linear(rows: np.ndarray, labels: np.ndarray, steps: int = 400, rate: flo
     weights, bias, seen, seen_bias = np.zeros(rows.shape[1]), 0.0, np.full(rows.shape[1], 1e-8), 1e-8
     for _ in range(steps):
         slope = (1 / (1 + np.exp(-np.clip(rows @ weights.astype(np.float32) + bias, -30, 30))) - labels) * importance
-        step, step_bias = slope @ rows + decay * weights, slope.sum()
+        step, step_bias = slope.astype(np.float32) @ rows + decay * weights, slope.sum()
         seen, seen_bias = seen + step ** 2, seen_bias + step_bias ** 2
         weights, bias = weights - rate * step / np.sqrt(seen), bias - rate * step_bias / np.sqrt(seen_bias)
     return weights, float(bias)
