@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -45,7 +46,6 @@ TILE = 1024
 ROW_IDS = 1 << 22
 
 _LONG, _BYTES = pa.int64(), pa.binary()
-_SHARED = ["block", "code", "other", "members"]
 
 
 def _sets(column: pa.Array):
@@ -89,14 +89,18 @@ def _profile(batches):
         yield counted()
 
 
-def block_keys(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def _rare(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """1 for every shingle that is not among the frequent ones, else 0."""
+    if not len(frequent):
+        return np.ones(len(found), np.int64)
+    return (frequent[np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)] != found).astype(np.int64)
+
+
+def block_keys(found: np.ndarray, rare: np.ndarray) -> np.ndarray:
     """The sketch blocks by which a set (sorted) looks for similar sets."""
     size = len(found)
     largest = size * OF // SIMILAR
     band = size.bit_length() - 1
-    rare = np.ones(size, np.int64)
-    if len(frequent):
-        rare -= frequent[np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)] == found
     codes, keys = mix(found ^ np.uint64(0xA5A5A5A5A5A5A5A5)), []
     for b in (band, band + 1):
         if b > band and largest < 1 << b:
@@ -118,76 +122,88 @@ def _scatter(frequent, parts: int):
     """Texts to packed (block, set) entries, one row for each part of the blocks.
 
     Inside a part, half of a block's code tells it apart: two blocks that are taken for
-    one only bring more candidates.
+    one only bring more candidates.  ``known`` is the share of a set's shingles that are
+    frequent, in 255ths.
     """
     def run(batches):
-        known = frequent.value
+        often = frequent.value
         for batch in batches:
-            keys, codes, done = [], [], set()
+            keys, codes, known, done = [], [], [], set()
             for _, found in _sets(batch.column(0)):
                 code = _fingerprint(found) if len(found) else None
                 if code is not None and code not in done:  # copies in one batch say the same
                     done.add(code)
-                    keys.append(block_keys(found, known))
+                    rare = _rare(found, often)
+                    keys.append(block_keys(found, rare))
                     codes.append(np.full(len(keys[-1]), code, np.int64))
+                    known.append(np.full(len(keys[-1]), 255 - 255 * rare.sum() // len(found), np.uint8))
             if not keys:
                 continue
-            key, code = np.concatenate(keys), np.concatenate(codes)
+            key, code, share = np.concatenate(keys), np.concatenate(codes), np.concatenate(known)
             part = (key % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            key, code, bounds = (key[order] >> np.uint64(32)).astype(np.uint32), code[order], np.searchsorted(part[order], np.arange(parts + 1))
+            bounds = np.searchsorted(part[order], np.arange(parts + 1))
             full = np.flatnonzero(np.diff(bounds))
-            yield pa.record_batch([pa.array(full, _LONG),
-                                   pa.array([key[bounds[p]:bounds[p + 1]].tobytes() for p in full], _BYTES),
-                                   pa.array([code[bounds[p]:bounds[p + 1]].tobytes() for p in full], _BYTES)],
-                                  ["part", "keys", "codes"])
+            columns = [(key[order] >> np.uint64(32)).astype(np.uint32), code[order], share[order]]
+            yield pa.record_batch([pa.array(full, _LONG), *(pa.array([c[bounds[p]:bounds[p + 1]].tobytes() for p in full], _BYTES)
+                                                            for c in columns)], ["part", "keys", "codes", "known"])
     return run
 
 
-def _shared(batches):
-    """What blocks say: pairs of sets (code, other) for blocks that two sets have, and
-    the members of larger blocks."""
-    keys, codes = [], []
+def _groups(batches):
+    """(centre, code): the sets that share a block with a centre.
+
+    A block's centre is the member with the largest share of frequent shingles.  In a
+    large group of edited copies that is the text they were made from, so comparing all
+    members with the centre connects nearly all that can be connected.
+    """
+    keys, codes, known = [], [], []
     for batch in batches:
         keys += [np.frombuffer(x.as_py(), np.uint32) + (np.uint64(part.as_py()) << np.uint64(32))
                  for part, x in zip(batch.column(0), batch.column(1))]
         codes += [np.frombuffer(x.as_py(), np.int64) for x in batch.column(2)]
+        known += [np.frombuffer(x.as_py(), np.uint8) for x in batch.column(3)]
     if not keys:
         return
-    key, code = np.concatenate(keys), np.concatenate(codes)
-    del keys, codes
+    key, code, share = np.concatenate(keys), np.concatenate(codes), np.concatenate(known)
+    del keys, codes, known
     order = np.argsort(key, kind="stable")
-    key, code = key[order], code[order]
+    key, code, share = key[order], code[order], share[order]
     same = key[1:] == key[:-1]
     kept = np.concatenate(([False], same)) | np.concatenate((same, [False]))
-    key, code = key[kept], code[kept]
-    order = np.lexsort((code, key))
+    key, code, share = key[kept], code[kept], share[kept]
+    order = np.lexsort((code, share, key))
     key, code = key[order], code[order]
-    new = np.concatenate(([True], (key[1:] != key[:-1]) | (code[1:] != code[:-1])))[:len(key)]
-    key, code = key[new], code[new]
-    begin = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:len(key)])
-    length = np.diff(np.concatenate((begin, [len(key)])))
-    two = begin[length == 2]
-    pair = np.unique(np.stack((code[two], code[two + 1])), axis=1)
-    yield pa.record_batch([pa.nulls(len(pair[0]), _LONG), pa.array(pair[0]), pa.array(pair[1]), pa.nulls(len(pair[0]), _LONG)],
-                          _SHARED)
-    members = np.repeat(length, length)
-    key, code, members = key[members > 2].view(np.int64), code[members > 2], members[members > 2]
-    for at in range(0, len(key), 1 << 16):
-        cut = slice(at, at + (1 << 16))
-        yield pa.record_batch([pa.array(key[cut]), pa.array(code[cut]), pa.nulls(len(key[cut]), _LONG), pa.array(members[cut])],
-                              _SHARED)
-
-
-def _arrays(batches):
-    """Texts to (fingerprint, shingles)."""
+    last = np.flatnonzero(np.append(key[1:] != key[:-1], True)[:len(key)])
+    centre = np.repeat(code[last], np.diff(last, prepend=-1))
+    centre, code = centre[centre != code], code[centre != code]
+    order = np.lexsort((code, centre))
+    centre, code = centre[order], code[order]
+    new = np.append(True, (centre[1:] != centre[:-1]) | (code[1:] != code[:-1]))[:len(code)]
+    centre, code = centre[new], code[new]
+    for at in range(0, len(code), 1 << 16):
+        yield pa.record_batch([pa.array(centre[at:at + (1 << 16)]), pa.array(code[at:at + (1 << 16)])], ["centre", "code"])
+
+
+def _coded(batches):
+    """Texts to (fingerprint, text)."""
     for batch in batches:
-        found = [(x, _fingerprint(x)) for _, x in _sets(batch.column(0)) if len(x)]
-        for at in range(0, len(found), 256):
-            part = found[at:at + 256]
-            offsets = np.concatenate(([0], np.cumsum([len(x) for x, _ in part]))).astype(np.int32)
-            sets = pa.ListArray.from_arrays(offsets, np.concatenate([x for x, _ in part]).view(np.int64))
-            yield pa.record_batch([pa.array([code for _, code in part], _LONG), sets], ["code", "shingles"])
+        codes = [_fingerprint(found) if len(found) else None for _, found in _sets(batch.column(0))]
+        yield pa.record_batch([pa.array(codes, _LONG), batch.column(0)], ["code", "text"])
+
+
+@F.arrow_udf(BooleanType())
+def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Whether the texts' sets are similar; texts of ``a`` that follow each other are
+    often the same."""
+    begins = np.append(True, pc.not_equal(a[1:], a[:-1]).to_numpy(zero_copy_only=False))[:len(a)]
+    centres, out = _sets(a.filter(pa.array(begins))), []
+    for k, found in _sets(b):
+        if begins[k]:
+            centre = next(centres)[1]
+        both = len(np.intersect1d(centre, found, assume_unique=True))
+        out.append(OF * both >= SIMILAR * (len(centre) + len(found) - both))
+    return pa.array(out, pa.bool_())
 
 
 def _sketches(batches):
@@ -246,13 +262,11 @@ def _near(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: _Texts) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
-    sets = materialise(texts.of(pairs).mapInArrow(_arrays, "code long, shingles array<long>"), "sets")
-    left = sets.select(F.col("code").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("code").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return materialise(pairs.join(left, "a").join(right, "b")
-                       .where(OF * both >= SIMILAR * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"), "links")
+    """The pairs (a, b) whose sets are similar.  Texts take less room than their sets."""
+    coded = materialise(texts.of(pairs).mapInArrow(_coded, "code long, text string"), "texts")
+    left = coded.select(F.col("code").alias("a"), F.col("text").alias("text_a"))
+    right = coded.select(F.col("code").alias("b"), F.col("text").alias("text_b"))
+    return materialise(pairs.join(right, "b").join(left, "a").where(_similar("text_a", "text_b")).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -279,14 +293,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     frequent = spark.sparkContext.broadcast(np.sort(often.to_numpy(np.int64).view(np.uint64)))
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.rdd.getNumPartitions())
-    packed = rows.select("text").mapInArrow(_scatter(frequent, parts * 4), "part long, keys binary, codes binary")
-    shared = materialise(packed.repartition(parts, "part")
-                         .mapInArrow(_shared, "block long, code long, other long, members long"), "shared")
+    packed = rows.select("text").mapInArrow(_scatter(frequent, parts * 4), "part long, keys binary, codes binary, known binary")
+    groups = materialise(packed.repartition(parts, "part").mapInArrow(_groups, "centre long, code long").distinct(), "groups")
     classes = materialise(texts.where("size > 0").groupBy("code")
                           .agg(F.min("row").alias("row"), F.min("doc").alias("doc")), "classes")
 
-    groups = _groups(shared)
-    pairs = groups.where("centre <> code").select(F.col("centre").alias("a"), F.col("code").alias("b"))
+    pairs = groups.select(F.col("centre").alias("a"), F.col("code").alias("b"))
     found = _Texts(rows.select("row", "text"), classes)
     sketches = materialise(found.of(pairs).mapInArrow(_sketches, "code long, size long, sketch binary"), "sketches")
     links = _verified(materialise(_near(pairs, sketches), "near"), found)
@@ -296,21 +308,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return _labelled(texts, classes, connected_components(links))
 
 
-def _groups(shared: DataFrame) -> DataFrame:
-    """(centre, code): the sets that share a block with a centre.
-
-    A block's centre is the member whose blocks most other sets have; in a group
-    of edited copies that is the text they were made from, so comparing all members
-    with the centre connects nearly all that can be connected.
-    """
-    two = shared.where("other is not null").select(F.col("code").alias("centre"), F.col("other").alias("code"))
-    large = shared.where("other is null").select("block", "code", "members")
-    spread = large.groupBy("code").agg(F.sum("members").alias("spread"))
-    centre = (large.select("block", "code").join(spread, "code").groupBy("block")
-              .agg(F.max(F.struct("spread", "code")).getField("code").alias("centre")))
-    return materialise(large.select("block", "code").join(centre, "block").select("centre", "code").union(two).distinct(), "groups")
-
-
 def _unlinked(groups: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (a, b) of one group that links do not connect yet and whose sketches
     allow similar sets.
@@ -321,7 +318,7 @@ def _unlinked(groups: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataF
     """
     root = roots.withColumnRenamed("node", "code")
     centres = roots.select(F.col("node").alias("centre"), F.col("root").alias("middle"))
-    placed = (groups.where("centre <> code").join(root, "code", "left").join(centres, "centre", "left")
+    placed = (groups.join(root, "code", "left").join(centres, "centre", "left")
               .select("centre", "code", F.coalesce("root", "code").alias("root"),
                       (F.coalesce("root", "code") != F.coalesce("middle", "centre")).alias("apart")))
     tiles = (placed.groupBy("centre").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart"))
