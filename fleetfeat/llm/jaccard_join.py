@@ -207,12 +207,12 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _sketches(batches):
-    """Texts to (fingerprint, size, parity sketch of 8 to 16 bits for each shingle)."""
+    """Texts to (fingerprint, size, parity sketch of 2 to 4 bits for each shingle, 512 at least)."""
     for batch in batches:
         codes, sizes, sketches = [], [], []
         for _, found in _sets(batch.column(0)):
             if len(found):
-                bits = 1 << (3 + len(found).bit_length())
+                bits = max(512, 1 << (1 + len(found).bit_length()))
                 at = (mix(found) & np.uint64(bits - 1)).astype(np.int64)
                 sketches.append(np.packbits(np.bincount(at, minlength=bits) & 1, bitorder="little").tobytes())
                 codes.append(_fingerprint(found))
@@ -227,8 +227,9 @@ def _folded(sketch: np.ndarray, width: int) -> np.ndarray:
 
 
 def _may_be_similar(flips, size_a, size_b):
-    """Whether sets can be similar whose sketches differ in ``flips`` bits."""
-    return flips * (OF + SIMILAR) <= (size_a + size_b) * (OF - SIMILAR)
+    """Whether sets of these sizes can be similar whose sketches differ in ``flips`` bits."""
+    return ((flips * (OF + SIMILAR) <= (size_a + size_b) * (OF - SIMILAR))
+            & (np.minimum(size_a, size_b) * OF >= np.maximum(size_a, size_b) * SIMILAR))
 
 
 @F.arrow_udf(BooleanType())
@@ -334,16 +335,22 @@ def _unlinked(groups: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataF
 
 
 def _near_in_tile(tile: pa.Table) -> pa.Table:
+    """Sets of similar sizes have sketches of one width or of two neighbouring widths,
+    so each width is compared with itself and with the next, folded."""
     moves = tile.column("moves").to_numpy()
     code, root, size = (tile.column(c).to_numpy() for c in ("code", "root", "size"))
     sketches = tile.column("sketch").to_pylist()
-    width = min(map(len, sketches))
-    sketch = np.stack([_folded(np.frombuffer(x, np.uint8), width) for x in sketches])
-    members, out = np.flatnonzero(~moves), [np.empty((2, 0), np.int64)]
-    for k in np.flatnonzero(moves):
-        flips = np.bitwise_count(sketch[members] ^ sketch[k]).sum(axis=1, dtype=np.int64)
-        near = members[_may_be_similar(flips, size[members], size[k]) & (root[members] != root[k])]
-        out.append(np.stack((np.minimum(code[near], code[k]), np.maximum(code[near], code[k]))))
+    widths, out = np.array([len(x) for x in sketches]), [np.empty((2, 0), np.int64)]
+    for width in np.unique(widths):
+        own = np.flatnonzero((widths == width) | (widths == 2 * width))
+        sketch = np.stack([_folded(np.frombuffer(sketches[k], np.uint8), width) for k in own])
+        wide, member = widths[own] > width, ~moves[own]
+        for k in np.flatnonzero(moves[own]):
+            at = np.flatnonzero(member & ~wide if wide[k] else member)
+            flips = np.bitwise_count(sketch[at] ^ sketch[k]).sum(axis=1, dtype=np.int64)
+            mover, at = own[k], own[at]
+            near = at[_may_be_similar(flips, size[at], size[mover]) & (root[at] != root[mover])]
+            out.append(np.stack((np.minimum(code[near], code[mover]), np.maximum(code[near], code[mover]))))
     found = np.concatenate(out, axis=1)
     return pa.table({"a": found[0], "b": found[1]})
 
