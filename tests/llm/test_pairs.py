@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from fleetfeat.llm.exact_dedup import exact_duplicates
 from fleetfeat.llm.jaccard_join import drop_near_duplicates, near_duplicates
-from fleetfeat.llm.line_dedup import deduplicate_lines, edit_distance_within
+from fleetfeat.llm.line_dedup import deduplicate_lines, edit_distance_within, similar_lines
 from tests.llm.conftest import WORDS, prose
 
 
@@ -88,6 +88,13 @@ def test_banded_distance():
         a = bytes(rnd.choice(b"abcd") for _ in range(150))
         b = bytes(rnd.choice(b"abcd") if rnd.random() < 0.1 else x for x in a)
         assert edit_distance_within(a, b, most) == (distance(a, b) <= most)
+    for length in (40, 300, 900):  # edits of each number around the allowed one
+        for edits in range(length // 20 + 3):
+            a = bytes(rnd.choice(b"abcdefgh ") for _ in range(length))
+            b = bytearray(a)
+            for k in rnd.sample(range(length), edits):
+                b[k] = 35
+            assert similar_lines(a, bytes(b)) == (edits <= length // 20)
 
 
 def test_lines_equal_brute_force(spark):
