@@ -9,6 +9,8 @@ and a source's expected size is its target.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,20 +29,27 @@ def power_targets(docs: DataFrame, power: float = EVENNESS, source_column: str =
 
 
 def poisson_steps(rate: Column) -> Column:
-    """The values of the distribution function at 0, 1, 2, ... as far as they differ
-    from 1 in double precision.
+    """(first, steps): the values of the distribution function at first, first + 1, ... as
+    far as they differ from 0 and 1 in double precision.
 
-    Terms are built in logarithms, so that large rates do not underflow.
+    Terms are built in logarithms, so that large rates do not underflow.  A large rate
+    has steps within about ten deviations only; the term they start from has its
+    factorial by Stirling's series.
     """
-    most = F.ceil(rate + 10 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("steps"))
+    reach = 10 * F.sqrt(rate) + 20
+    low, most = F.floor(rate - reach), F.ceil(rate + reach).cast("int")
+    first = F.when(low >= 20, low).otherwise(0).cast("int")
+    factorial = first * F.log(first) - first + F.log(2 * math.pi * first) / 2 + 1 / (12 * first) - 1 / (360 * F.pow(first, F.lit(3)))
+    log = F.when(first > 0, first * F.log(rate) - rate - factorial).otherwise(-rate)
+    start = F.struct(log.alias("log"), F.exp(log).alias("sum"), F.array(F.exp(log)).alias("steps"))
 
     def add(state, k):
         log = state["log"] + F.log(rate / k)
         total = state["sum"] + F.exp(log)
         return F.struct(log.alias("log"), total.alias("sum"), F.concat(state["steps"], F.array(total)).alias("steps"))
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), most), start, add)["steps"]).otherwise(F.array(F.lit(1.0)))
+    steps = F.when(rate > 0, F.aggregate(F.sequence(first + 1, most), start, add)["steps"]).otherwise(F.array(F.lit(1.0)))
+    return F.struct(F.when(rate > 0, first).otherwise(0).alias("first"), steps.alias("steps"))
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame, total_bytes: int | None = None, seed: int = SEED,
@@ -67,9 +76,9 @@ def mix_sources(docs: DataFrame, targets: DataFrame, total_bytes: int | None = N
     total = total_bytes if total_bytes is not None else (sums["b"] or 0)
     rate = F.col("weight") / F.lit(sums["w"] or 1.0) * F.lit(float(total)) / F.greatest("bytes", F.lit(1))
     rates = broadcast_if_small(materialise(joined.select(F.col("from_source").alias("rate_source"),
-                                                         poisson_steps(rate).alias("steps")), "rates"))
+                                                         poisson_steps(rate).alias("poisson")), "rates"))
     uniform = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
-    times = F.size(F.filter("steps", lambda step: step <= uniform))
+    times = F.col("poisson.first") + F.size(F.filter("poisson.steps", lambda step: step <= uniform))
     copies = (rows.join(rates, rows.from_source.eqNullSafe(rates.rate_source)).withColumn("times", times).where("times > 0")
               .select("doc", "draw", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
               .select("doc", F.xxhash64("draw", "copy").alias("order")))

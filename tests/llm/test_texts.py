@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetfeat.llm.decontamination import benchmark_matches
-from fleetfeat.llm.mixing import mix_sources, power_targets
+from fleetfeat.llm.mixing import mix_sources, poisson_steps, power_targets
 from fleetfeat.llm.quotations import conversations_from_quotes
 from fleetfeat.llm.secret_scan import find_secrets, scan_secrets
 from fleetfeat.llm.sharding import assign_slices, ring_points, shard_rows
@@ -206,3 +206,16 @@ def test_secret_scan_is_linear_in_the_text():
     started = time.process_time()
     assert len(find_secrets("\n".join(sums))) == len(sums)
     assert time.process_time() - started < 3
+
+
+def test_poisson_steps_at_any_rate(spark):
+    import math
+    rates = [0.0, 0.4, 30.0, 190.0, 500.0, 100_000.0]
+    for r in spark.createDataFrame([(x,) for x in rates], "rate double").select("rate", poisson_steps(F.col("rate")).alias("p")).collect():
+        total, want = 0.0, []
+        for k in range(r.p.first + len(r.p.steps)):
+            total += math.exp(k * math.log(r.rate) - r.rate - math.lgamma(k + 1)) if r.rate else 1.0
+            want.append(total)
+        assert max(abs(a - b) for a, b in zip(r.p.steps, want[r.p.first:])) < 1e-8
+        assert r.p.first == 0 or want[r.p.first - 1] < 1e-12
+        assert abs(r.p.steps[-1] - 1) < 1e-8 and len(r.p.steps) < 20 * r.rate ** 0.5 + 250
