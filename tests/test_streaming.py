@@ -28,6 +28,35 @@ def test_stream_matches_sql(spark, job, sql, folder):
     path = tables_dir(folder)
     assert_same(job(spark, path), sql, path)
 
+# Rows that each job gives for the tables of ``part_file_tables``.
+PART_FILE_CASES = [
+    (J.alert_stream, 30),
+]
+
+
+@pytest.fixture(scope="module")
+def part_file_tables(spark, tmp_path_factory):
+    """A tables folder in which every table is a folder of part files: an hour of readings,
+    one a minute, dealt to three machines."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 60)
+    text, machine = F.date_format(at, "yyyy-MM-dd'T'HH:mm:ssXXX"), F.col("id") % 3 + 1
+    known = {"timestamp": text, "_timestamp": at, "Machine_ID": machine, "_key": machine.cast("string"), "machine_id": F.format_string("M_%04d", machine),
+             "numeric_id": machine, "is_anomaly": F.col("id") % 2, "anomaly_score": F.lit(-0.7), "source_timestamp": text}
+    rows = spark.range(60).repartition(3)
+    for name, schema in (("telemetry_raw", J.schemas.TELEMETRY), ("predictions", J.schemas.PREDICTIONS)):
+        rows.select(*[known.get(f.name, F.col("id") + 1 if f.dataType.typeName() == "double" else F.lit(None)).cast(f.dataType).alias(f.name)
+                      for f in schema.fields]).write.parquet(f"{folder}/{name}.parquet")
+    rows.select(machine.alias("Machine_ID"), at.alias("timestamp"), F.col("id").cast("float").alias("Vibration_RollingMax_10min")).write.parquet(
+        f"{folder}/vibration_features.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job,rows", PART_FILE_CASES, ids=[c[0].__name__ for c in PART_FILE_CASES])
+def test_jobs_stream_every_part_file_of_a_table(spark, part_file_tables, job, rows):
+    assert job(spark, part_file_tables).count() == rows
+
+
 
 def _write_parts(spark, tmp_path, parts=4):
     """The sf0.001 telemetry cut by arrival time into ``parts`` single-file tables."""
