@@ -31,6 +31,7 @@ def test_stream_matches_sql(spark, job, sql, folder):
 # Rows that each job gives for the tables of ``part_file_tables``.
 PART_FILE_CASES = [
     (J.alert_stream, 30),
+    (J.push_features, 3),
 ]
 
 
