@@ -32,6 +32,7 @@ def test_stream_matches_sql(spark, job, sql, folder):
 PART_FILE_CASES = [
     (J.alert_stream, 30),
     (J.push_features, 3),
+    (J.stream_dedupe, 60),
 ]
 
 
