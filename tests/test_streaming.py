@@ -33,6 +33,7 @@ PART_FILE_CASES = [
     (J.alert_stream, 30),
     (J.push_features, 3),
     (J.stream_dedupe, 60),
+    (J.stream_current_mean_5m, 60),
 ]
 
 
