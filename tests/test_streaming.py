@@ -34,6 +34,7 @@ PART_FILE_CASES = [
     (J.push_features, 3),
     (J.stream_dedupe, 60),
     (J.stream_current_mean_5m, 60),
+    (J.stream_raw_sink, 60),
 ]
 
 
