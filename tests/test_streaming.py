@@ -35,6 +35,7 @@ PART_FILE_CASES = [
     (J.stream_dedupe, 60),
     (J.stream_current_mean_5m, 60),
     (J.stream_raw_sink, 60),
+    (J.stream_vibration_max_10m, 60),
 ]
 
 
