@@ -36,6 +36,7 @@ PART_FILE_CASES = [
     (J.stream_current_mean_5m, 60),
     (J.stream_raw_sink, 60),
     (J.stream_vibration_max_10m, 60),
+    (J.stream_feature_service, 120),
 ]
 
 
