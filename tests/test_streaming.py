@@ -37,6 +37,7 @@ PART_FILE_CASES = [
     (J.stream_raw_sink, 60),
     (J.stream_vibration_max_10m, 60),
     (J.stream_feature_service, 120),
+    (J.stream_scoring, 60),
 ]
 
 
@@ -53,8 +54,10 @@ def part_file_tables(spark, tmp_path_factory):
     for name, schema in (("telemetry_raw", J.schemas.TELEMETRY), ("predictions", J.schemas.PREDICTIONS)):
         rows.select(*[known.get(f.name, F.col("id") + 1 if f.dataType.typeName() == "double" else F.lit(None)).cast(f.dataType).alias(f.name)
                       for f in schema.fields]).write.parquet(f"{folder}/{name}.parquet")
-    rows.select(machine.alias("Machine_ID"), at.alias("timestamp"), F.col("id").cast("float").alias("Vibration_RollingMax_10min")).write.parquet(
-        f"{folder}/vibration_features.parquet")
+    for name, features in (("vibration_features", ["Vibration_RollingMax_10min"]), ("daily_features", ["Daily_Vibration_PeakMean_Ratio"]),
+                           ("current_features", ["Current_Imbalance_Ratio", "Current_Imbalance_RollingMean_5min"])):
+        rows.select(machine.alias("Machine_ID"), at.alias("timestamp"), *[F.col("id").cast("float").alias(f) for f in features]).write.parquet(
+            f"{folder}/{name}.parquet")
     return folder
 
 
