@@ -165,3 +165,16 @@ def test_dense_topk_with_few_queries_matches_numpy(spark):
     got = knn_topk(items.where("_id < 5"), items, 3, block_rows=7).orderBy("query_id", "rank").collect()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert [r.item_id for r in got] == np.argsort(-unit[:5] @ unit.T, axis=1)[:, :3].ravel().tolist()
+
+
+def test_more_readings_are_cut_into_more_partitions(spark, monkeypatch):
+    from fleetfeat.operators import rolling
+    from fleetfeat.plans.features import processed_features
+    from fleetfeat.sources.schemas import TELEMETRY
+    monkeypatch.setattr(rolling, "PARTITION_ROWS", 20)
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 3600)
+    known = {"timestamp": F.date_format(at, "yyyy-MM-dd'T'HH:mm:ssXXX"), "_timestamp": at, "Machine_ID": F.col("id") % 10}
+    raw = spark.range(1000).select(*[known.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in TELEMETRY.fields])
+    held = processed_features(raw).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 1000
+    assert len(held) > 25
