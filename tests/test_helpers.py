@@ -178,3 +178,24 @@ def test_more_readings_are_cut_into_more_partitions(spark, monkeypatch):
     held = processed_features(raw).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in held) == 1000
     assert len(held) > 25
+
+
+def test_nearest_items_need_no_matrix_of_all_pairs():
+    import tracemalloc
+
+    import numpy as np
+
+    from fleetfeat.operators.dense import best_items
+    x = np.random.default_rng(3).normal(size=(3000, 8))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    ids = np.arange(3000) * 2
+    tracemalloc.start()
+    asked, found, cosine = best_items(ids, x, ids, x, 3, exclude_self=True)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 3000 * 3000 * 8 / 2
+    all_pairs = x @ x.T
+    np.fill_diagonal(all_pairs, -np.inf)
+    assert asked.tolist() == np.repeat(ids, 3).tolist()
+    assert found.tolist() == (np.argsort(-all_pairs, axis=1)[:, :3] * 2).ravel().tolist()
+    assert np.allclose(cosine, -np.sort(-all_pairs, axis=1)[:, :3].ravel())
