@@ -2,8 +2,16 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from fleetfeat.operators import bm25, rolling
+from fleetfeat.operators.sequence import global_index
+from fleetfeat.operators.stats import exact_quantiles
+from fleetfeat.operators.table_diff import compare_tables
 from fleetfeat.plans import feature_store as FS
 from fleetfeat.plans import features as FE
+from fleetfeat.plans import retrieval
+from fleetfeat.plans.cleaning import quality_report
 from fleetfeat.sources.tables import read_inputs, table_path, telemetry
 from tests.conftest import tables_dir
 
@@ -48,3 +56,12 @@ def test_point_in_time_retrieval_one_shuffle_for_all_views(spark):
     # summaries that are reduced map-side to one row per bucket.
     assert len(re.findall(r"Exchange hashpartitioning\(_k#\d+L?, _b#", plan)) == 3
     assert plan.count("Window [last(") == 2
+
+
+def test_keyword_search_broadcasts_no_chunks(spark):
+    chunks = spark.createDataFrame([(k, 0, f"machine {k % 3} pump") for k in range(9)], "note_id long, chunk_no int, text string")
+    queries = spark.createDataFrame([("a", "machine 1"), ("b", "machine 2")], "qid string, qtext string")
+    keys = ["note_id", "chunk_no"]
+    plan = _plan(bm25.bm25_topk(queries, "qid", "qtext", bm25.bm25_index(chunks, keys), keys))
+    assert not re.search(r"BroadcastHashJoin \[(_brank|note_id|qid#\d+, note_id)", plan)
+    assert len(re.findall(r"SortMergeJoin \[(?:_brank|note_id|qid#\d+, note_id)", plan)) >= 3
