@@ -65,3 +65,8 @@ def test_keyword_search_broadcasts_no_chunks(spark):
     plan = _plan(bm25.bm25_topk(queries, "qid", "qtext", bm25.bm25_index(chunks, keys), keys))
     assert not re.search(r"BroadcastHashJoin \[(_brank|note_id|qid#\d+, note_id)", plan)
     assert len(re.findall(r"SortMergeJoin \[(?:_brank|note_id|qid#\d+, note_id)", plan)) >= 3
+
+
+def test_context_is_assembled_without_broadcasting_the_chunks(spark):
+    plan = _plan(retrieval.context_assembly(spark, tables_dir("sf0.001")))
+    assert re.search(r"SortMergeJoin \[note_id#\d+L?, chunk_no#\d+\], \[note_id#\d+L?, chunk_no#\d+\], Inner", plan)
