@@ -70,3 +70,13 @@ def test_keyword_search_broadcasts_no_chunks(spark):
 def test_context_is_assembled_without_broadcasting_the_chunks(spark):
     plan = _plan(retrieval.context_assembly(spark, tables_dir("sf0.001")))
     assert re.search(r"SortMergeJoin \[note_id#\d+L?, chunk_no#\d+\], \[note_id#\d+L?, chunk_no#\d+\], Inner", plan)
+
+
+def test_positions_and_percentiles_leave_rows_where_they_are(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(1000).select(F.col("id").cast("double").alias("v"))
+        plans = [_plan(exact_quantiles(rows, [], "v", [("half", 0.5)])), _plan(global_index(rows, ["v"]))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
