@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: The hash is summed in parts of so many bits, which keeps sums of 2^41 rows exact.
 PART_BITS = 22
+#: Differing ranges that are broadcast, so that no rows are shuffled to find those inside.
+BROADCAST_RANGES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,8 @@ def compare_tables(original: DataFrame, copy: DataFrame, ranges: list[Column]) -
         if depth == 1:
             totals = compared.agg(F.coalesce(F.sum("in_a"), F.lit(0)), F.coalesce(F.sum("in_b"), F.lit(0))).first()
         differ = compared.where("differ").select(*[F.col(k).alias(f"{k}_") for k in own])
+        if differ.limit(BROADCAST_RANGES + 1).count() <= BROADCAST_RANGES:
+            differ = F.broadcast(differ)
         same_range = [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in own]
         sides = [df.join(differ, same_range, "left_semi") for df in sides]
     both = sides[0].select(*columns, F.lit(1).alias("_a"), F.lit(0).alias("_b")).union(
