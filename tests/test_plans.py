@@ -92,3 +92,13 @@ def test_differing_ranges_are_found_without_shuffling_the_rows(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan
     assert [tuple(r) for r in found.rows.collect()] == [(5, 5, 1, 0)]
+
+
+def test_quality_report_deals_many_readings_to_more_tasks(spark, monkeypatch):
+    raw = telemetry(spark, tables_dir("sf0.001"))
+    before = {r.check: r.value for r in quality_report(raw).collect()}
+    monkeypatch.setattr(rolling, "PARTITION_ROWS", 50)
+    report = quality_report(raw)
+    assert re.findall(r"Exchange hashpartitioning\(Machine_ID#\d+L?, _t#\d+, (\d+)\)", _plan(report)) == [str(-(-raw.count() // 50))]
+    after = {r.check: r.value for r in report.collect()}
+    assert before.keys() == after.keys() and all(before[c] == after[c] for c in before)
