@@ -50,8 +50,9 @@ def test_a_period_comes_from_its_days_alone(spark, tmp_path):
 
 def test_indexed_neighbours_are_nearly_all_found(spark):
     path = tables_dir("sf0.1")
-    exact = {(r.vec_id, r.neighbor_id): r.cosine for r in retrieval.dense_topk(spark, path).collect()}
+    exact = {(r.vec_id, r.neighbor_id): r.cosine for r in retrieval.dense_topk(spark, path).where("vec_id % 50 = 0").collect()}
     found = {(r.vec_id, r.neighbor_id): r.cosine for r in retrieval.indexed_dense_topk(spark, path).collect()}
+    assert {v for v, _ in found} == {v for v, _ in exact}
     same = exact.keys() & found.keys()
     assert len(same) >= 0.9 * len(exact)
     assert all(abs(exact[p] - found[p]) < 1e-9 for p in same)
