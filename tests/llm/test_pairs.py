@@ -119,6 +119,28 @@ def test_lines_equal_brute_force(spark):
     assert {r.doc_id for r in got.collect() if r.lines_exact + r.lines_near} == want
 
 
+def test_grams_of_lines_need_the_same_memory_for_ten_times_the_texts(monkeypatch):
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from fleetfeat.llm import line_dedup, words
+    monkeypatch.setattr(words, "CHUNK_BYTES", 1 << 14)
+    monkeypatch.setattr(line_dedup, "ENTRIES", 5000, raising=False)
+
+    def peak(n):
+        texts = pa.record_batch([pa.array([prose(k, 40) for k in range(n)])], ["text"])
+        tracemalloc.start()
+        entries = sum(len(codes.as_py()) // 8 for batch in line_dedup._scatter(8)([texts]) for codes in batch.column("codes"))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert entries > 10 * n
+        return most
+
+    peak(400)
+    assert peak(4000) < 1.2 * peak(400)
+
+
 def test_lines_of_odd_rows(odd_docs, no_docs):
     got = deduplicate_lines(odd_docs.coalesce(1)).collect()
     assert len(got) == odd_docs.count() and sum(r.lines_exact for r in got) == 2
