@@ -14,8 +14,11 @@ which keeps passages that many texts share from producing candidates.  Sketch
 widths go by size band (powers of two); a text near the top of its band also
 joins the next band.
 
-Shared blocks yield candidate pairs.  Pairs whose folded sketches differ in too many
-bits are dropped, and the rest are checked on the full sets.
+Texts with much in common share many blocks, and would be found again in each of them.
+So groups of texts that have some of their lowest shingles in common are compared first.
+After that a block yields candidate pairs only if its texts are not all of one such
+group.  Pairs whose folded sketches differ in too many bits are dropped, and the rest are checked on
+the full sets.
 """
 
 from __future__ import annotations
@@ -39,11 +42,16 @@ FREQUENT = 1 << 16
 #: Texts that are counted together before their rare shingles are forgotten.
 COUNT_TEXTS = 4096
 LEAST_SHARE = 0.002
+#: Lowest shingles of a text that are kept, and how many texts must share to be compared first.
+LOWEST, SHARED = 8, 2
 #: Sketches on each side of one tile of comparisons.
 TILE = 1024
 #: Row numbers (8 bytes each) that are broadcast to find texts again; more are joined
 #: by a shuffle.
 ROW_IDS = 1 << 22
+#: Sets compared first (16 bytes each) that are broadcast; the others count as not compared
+#: yet, which only brings more candidates.
+COMPARED = 1 << 22
 
 _LONG, _BYTES = pa.int64(), pa.binary()
 
@@ -62,29 +70,30 @@ def _fingerprint(found: np.ndarray) -> int:
 
 
 def _profile(batches):
-    """Per text its set's size and fingerprint; besides, shingle counts of runs of
+    """Per text its set's size, fingerprint and lowest shingles; besides, shingle counts of runs of
     texts without those that are rare in the run (rows with ``texts``)."""
-    seen, texts = [], 0
+    seen, texts, names = [], 0, ["row", "doc", "size", "code", "lowest", "counted"]
 
     def counted():
         found, count = np.unique(np.concatenate(seen), return_counts=True)
         often = count >= max(3, LEAST_SHARE * texts)
         found, count = found[often].view(np.int64), count[often]
         none = pa.nulls(len(found), _LONG)
-        return pa.record_batch([none, none, pa.array(count, _LONG), pa.array(found, _LONG),
-                                pa.array([True] * len(found), pa.bool_())], ["row", "doc", "size", "code", "counted"])
+        return pa.record_batch([none, none, pa.array(count, _LONG), pa.array(found, _LONG), pa.nulls(len(found), pa.list_(_LONG)),
+                                pa.array([True] * len(found), pa.bool_())], names)
 
     for batch in batches:
-        sizes, codes = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+        sizes, codes, lowest = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), [None] * batch.num_rows
         for k, found in _sets(batch.column(1)):
             sizes[k], codes[k] = len(found), _fingerprint(found) if len(found) else 0
+            lowest[k] = found[:LOWEST].view(np.int64).copy()  # a copy, so that the whole set is not kept
             seen.append(found)
             texts += 1
             if texts == COUNT_TEXTS:
                 yield counted()
                 seen, texts = [], 0
-        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes), pa.array(codes),
-                               pa.array([False] * batch.num_rows, pa.bool_())], ["row", "doc", "size", "code", "counted"])
+        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes), pa.array(codes), pa.array(lowest, pa.list_(_LONG)),
+                               pa.array([False] * batch.num_rows, pa.bool_())], names)
     if texts:
         yield counted()
 
@@ -105,15 +114,16 @@ def block_keys(found: np.ndarray, rare: np.ndarray) -> np.ndarray:
     for b in (band, band + 1):
         if b > band and largest < 1 << b:
             break
-        bits = max(6, b + 1)
+        # Few enough that the blocks in use hold two shingles or more: texts often have one in common.
+        blocks = max(64, 3 << b >> 2)
         disturbed = (size + min(largest, (1 << (b + 1)) - 1)) * (OF - SIMILAR) // (OF + SIMILAR)
-        block = found >> np.uint64(64 - bits)
+        block = (found >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
         begin = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
         key = mix(np.bitwise_xor.reduceat(codes, begin) + np.uint64(b + 1))
         order = np.lexsort((key, -np.add.reduceat(rare, begin)))[:disturbed + 1]
         keys.append(key[order])
         if len(order) <= disturbed:  # empty blocks come last in the order
-            empty = np.setdiff1d(np.arange(1 << bits, dtype=np.uint64), block)[:disturbed + 1 - len(order)]
+            empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), block)[:disturbed + 1 - len(order)]
             keys.append(mix(mix(empty) + np.uint64(b + 1)))
     return np.concatenate(keys)
 
@@ -150,39 +160,73 @@ def _scatter(frequent, parts: int):
     return run
 
 
-def _groups(batches):
-    """(centre, code): the sets that share a block with a centre.
+def _groups(compared):
+    """Packed entries to (centre, code): the sets that share a block with a centre.
 
     A block's centre is the member with the largest share of frequent shingles.  In a
     large group of edited copies that is the text they were made from, so comparing all
-    members with the centre connects nearly all that can be connected.
+    members with the centre connects nearly all that can be connected.  ``compared`` has
+    sets and the group of each; blocks whose members are all of one group are left out.
     """
-    keys, codes, known = [], [], []
-    for batch in batches:
-        keys += [np.frombuffer(x.as_py(), np.uint32) + (np.uint64(part.as_py()) << np.uint64(32))
-                 for part, x in zip(batch.column(0), batch.column(1))]
-        codes += [np.frombuffer(x.as_py(), np.int64) for x in batch.column(2)]
-        known += [np.frombuffer(x.as_py(), np.uint8) for x in batch.column(3)]
-    if not keys:
-        return
-    key, code, share = np.concatenate(keys), np.concatenate(codes), np.concatenate(known)
-    del keys, codes, known
-    order = np.argsort(key, kind="stable")
-    key, code, share = key[order], code[order], share[order]
-    same = key[1:] == key[:-1]
-    kept = np.concatenate(([False], same)) | np.concatenate((same, [False]))
-    key, code, share = key[kept], code[kept], share[kept]
-    order = np.lexsort((code, share, key))
-    key, code = key[order], code[order]
-    last = np.flatnonzero(np.append(key[1:] != key[:-1], True)[:len(key)])
-    centre = np.repeat(code[last], np.diff(last, prepend=-1))
-    centre, code = centre[centre != code], code[centre != code]
-    order = np.lexsort((code, centre))
-    centre, code = centre[order], code[order]
-    new = np.append(True, (centre[1:] != centre[:-1]) | (code[1:] != code[:-1]))[:len(code)]
-    centre, code = centre[new], code[new]
-    for at in range(0, len(code), 1 << 16):
-        yield pa.record_batch([pa.array(centre[at:at + (1 << 16)]), pa.array(code[at:at + (1 << 16)])], ["centre", "code"])
+    def run(batches):
+        keys, codes, known = [], [], []
+        for batch in batches:
+            keys += [np.frombuffer(x.as_py(), np.uint32) + (np.uint64(part.as_py()) << np.uint64(32))
+                     for part, x in zip(batch.column(0), batch.column(1))]
+            codes += [np.frombuffer(x.as_py(), np.int64) for x in batch.column(2)]
+            known += [np.frombuffer(x.as_py(), np.uint8) for x in batch.column(3)]
+        if not keys:
+            return
+        key, code, share = np.concatenate(keys), np.concatenate(codes), np.concatenate(known)
+        del keys, codes, known
+        order = np.argsort(key, kind="stable")
+        key, code, share = key[order], code[order], share[order]
+        same = key[1:] == key[:-1]
+        kept = np.concatenate(([False], same)) | np.concatenate((same, [False]))
+        key, code, share = key[kept], code[kept], share[kept]
+        if not len(key):
+            return
+        order = np.lexsort((code, share, key))
+        key, code = key[order], code[order]
+        last = np.flatnonzero(np.append(key[1:] != key[:-1], True))
+        members, group = np.diff(last, prepend=-1), _group_of(code, *compared.value)
+        begin = last - members + 1
+        apart = np.repeat(np.minimum.reduceat(group, begin) != np.maximum.reduceat(group, begin), members)
+        centre = np.repeat(code[last], members)
+        kept = apart & (centre != code)
+        centre, code = centre[kept], code[kept]
+        order = np.lexsort((code, centre))
+        centre, code = centre[order], code[order]
+        new = np.append(True, (centre[1:] != centre[:-1]) | (code[1:] != code[:-1]))[:len(code)]
+        centre, code = centre[new], code[new]
+        for at in range(0, len(code), 1 << 16):
+            yield pa.record_batch([pa.array(centre[at:at + (1 << 16)]), pa.array(code[at:at + (1 << 16)])], ["centre", "code"])
+    return run
+
+
+def _group_of(code: np.ndarray, member: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The group of each set among the members (sorted); other sets are their own."""
+    if not len(member):
+        return code
+    at = np.minimum(np.searchsorted(member, code), len(member) - 1)
+    return np.where(member[at] == code, group[at], code)
+
+
+def _likely(classes: DataFrame) -> DataFrame:
+    """(head, code): sets that have some of their lowest shingles in common with the head of a
+    group, each in one group."""
+    lowest = classes.select("code", F.explode("lowest").alias("shingle"))
+    heads = lowest.groupBy("shingle").agg(F.min("code").alias("head"), F.count("*").alias("n")).where("n > 1")
+    return (lowest.join(heads, "shingle").where("head <> code").groupBy("head", "code").agg(F.count("*").alias("shared"))
+            .where(F.col("shared") >= SHARED).groupBy("code").agg(F.min("head").alias("head")).select("head", "code"))
+
+
+def _centred(likely: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The same groups as (centre, code), with centres chosen as those of blocks are."""
+    members = likely.union(likely.select("head", "head").distinct())
+    centres = (members.join(sketches.select("code", "known"), "code").groupBy("head")
+               .agg(F.max_by("code", F.struct("known", "code")).alias("centre")))
+    return members.join(centres, "head").where("centre <> code").select("centre", "code")
 
 
 def _coded(batches):
@@ -206,19 +250,23 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _sketches(batches):
-    """Texts to (fingerprint, size, parity sketch of 2 to 4 bits for each shingle, 512 at least)."""
-    for batch in batches:
-        codes, sizes, sketches = [], [], []
-        for _, found in _sets(batch.column(0)):
-            if len(found):
-                bits = max(512, 1 << (1 + len(found).bit_length()))
-                at = (mix(found) & np.uint64(bits - 1)).astype(np.int64)
-                sketches.append(np.packbits(np.bincount(at, minlength=bits) & 1, bitorder="little").tobytes())
-                codes.append(_fingerprint(found))
-                sizes.append(len(found))
-        yield pa.record_batch([pa.array(codes, _LONG), pa.array(sizes, _LONG), pa.array(sketches, _BYTES)],
-                              ["code", "size", "sketch"])
+def _sketches(frequent):
+    """Texts to (fingerprint, size, share of frequent shingles, parity sketch of 2 to 4 bits for
+    each shingle, 512 at least)."""
+    def run(batches):
+        for batch in batches:
+            codes, sizes, known, sketches = [], [], [], []
+            for _, found in _sets(batch.column(0)):
+                if len(found):
+                    bits = max(512, 1 << (1 + len(found).bit_length()))
+                    at = (mix(found) & np.uint64(bits - 1)).astype(np.int64)
+                    sketches.append(np.packbits(np.bincount(at, minlength=bits) & 1, bitorder="little").tobytes())
+                    codes.append(_fingerprint(found))
+                    sizes.append(len(found))
+                    known.append(1 - _rare(found, frequent.value).mean())
+            yield pa.record_batch([pa.array(codes, _LONG), pa.array(sizes, _LONG), pa.array(known, pa.float64()), pa.array(sketches, _BYTES)],
+                                  ["code", "size", "known", "sketch"])
+    return run
 
 
 def _folded(sketch: np.ndarray, width: int) -> np.ndarray:
@@ -253,6 +301,11 @@ class _Texts:
         wanted = broadcast_if_small(materialise(codes.join(self.classes, "code").select("row"), "wanted"), ROW_IDS)
         return self.rows.join(wanted, "row").select("text")
 
+    def sketches(self, groups: DataFrame, frequent) -> DataFrame:
+        """Sketches of all sets in groups, which are pairs of a set and one that leads to it."""
+        return materialise(self.of(groups.toDF("a", "b")).mapInArrow(_sketches(frequent), "code long, size long, known double, sketch binary"),
+                           "sketches")
+
 
 def _near(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sketches allow similar sets."""
@@ -287,28 +340,39 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ship_package(spark)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), text_of(docs, text_column).alias("text"),
                        docs[f"`{id_column}`"].cast("long").alias("doc"))
-    profile = materialise(rows.mapInArrow(_profile, "row long, doc long, size long, code long, counted boolean"), "profile")
+    profile = materialise(rows.mapInArrow(_profile, "row long, doc long, size long, code long, lowest array<long>, counted boolean"), "profile")
     texts = profile.where("not counted")
     often = (profile.where("counted").groupBy("code").agg(F.sum("size").alias("n"))
              .orderBy(F.desc("n"), "code").limit(FREQUENT).select("code").toPandas()["code"])
     frequent = spark.sparkContext.broadcast(np.sort(often.to_numpy(np.int64).view(np.uint64)))
 
+    classes = materialise(texts.where("size > 0").groupBy("code")
+                          .agg(F.min("row").alias("row"), F.min("doc").alias("doc"), F.any_value("lowest").alias("lowest")), "classes")
+    found = _Texts(rows.select("row", "text"), classes)
+    likely = materialise(_likely(classes), "likely")
+    sketches = found.sketches(likely, frequent)
+    links = _links(materialise(_centred(likely, sketches), "groups"), sketches, found)
+    known = likely.limit(COMPARED).toArrow().sort_by("code")
+    compared = spark.sparkContext.broadcast((known["code"].to_numpy(), known["head"].to_numpy()))
+
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.rdd.getNumPartitions())
     packed = rows.select("text").mapInArrow(_scatter(frequent, parts * 4), "part long, keys binary, codes binary, known binary")
-    groups = materialise(packed.repartition(parts, "part").mapInArrow(_groups, "centre long, code long").distinct(), "groups")
-    classes = materialise(texts.where("size > 0").groupBy("code")
-                          .agg(F.min("row").alias("row"), F.min("doc").alias("doc")), "classes")
+    groups = materialise(packed.repartition(parts, "part").mapInArrow(_groups(compared), "centre long, code long").distinct(), "groups")
 
-    pairs = groups.select(F.col("centre").alias("a"), F.col("code").alias("b"))
-    found = _Texts(rows.select("row", "text"), classes)
-    sketches = materialise(found.of(pairs).mapInArrow(_sketches, "code long, size long, sketch binary"), "sketches")
-    links = _verified(materialise(_near(pairs, sketches), "near"), found)
-    more = materialise(_unlinked(groups, connected_components(links), sketches), "near")
-    if not more.isEmpty():
-        links = links.union(_verified(more, found))
+    links = links.union(_links(groups, found.sketches(groups, frequent), found, links))
     return _labelled(texts, classes, connected_components(links))
 
 
+def _links(groups: DataFrame, sketches: DataFrame, texts: _Texts, known: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b) of similar sets that, with the ``known`` ones, connect all similar sets of
+    each group (centre, code)."""
+    pairs = groups.select(F.col("centre").alias("a"), F.col("code").alias("b"))
+    links = _verified(materialise(_near(pairs, sketches), "near"), texts)
+    roots = connected_components(links if known is None else links.union(known))
+    more = materialise(_unlinked(groups, roots, sketches), "near")
+    return links if more.isEmpty() else links.union(_verified(more, texts))
+
+
 def _unlinked(groups: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (a, b) of one group that links do not connect yet and whose sketches
     allow similar sets.

@@ -3,9 +3,13 @@
 import random
 import re
 from collections import defaultdict
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 
 from fleetfeat.llm.exact_dedup import exact_duplicates
-from fleetfeat.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from fleetfeat.llm.jaccard_join import _coded, _groups, _scatter, drop_near_duplicates, near_duplicates
 from fleetfeat.llm.line_dedup import deduplicate_lines, edit_distance_within, similar_lines
 from tests.llm.conftest import WORDS, prose
 
@@ -48,6 +52,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == brute_components(rows)
 
 
+def test_compared_texts_are_not_found_again_in_every_task():
+    texts = pa.record_batch([pa.array([prose(1, n) for n in (300, 299, 298)])], ["text"])
+    packed = list(_scatter(SimpleNamespace(value=np.empty(0, np.uint64)), 8)([texts]))[0]
+    codes = np.sort(next(_coded([texts])).column(0).to_numpy())
+
+    def found(known):
+        """Rows of eight tasks when the first sets have been compared with each other."""
+        run = _groups(SimpleNamespace(value=(codes[:known], np.full(known, codes[0]))))
+        return sum(batch.num_rows for k in range(packed.num_rows) for batch in run([packed.slice(k, 1)]))
+
+    assert found(0) >= 16  # two pairs or more in each task
+    assert found(2) >= 16  # the third set may be similar to either
+    assert found(3) == 0
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = {(r.doc_id, r.component_id) for r in near_duplicates(odd_docs).collect()}
     assert {(1, 1), (2, 1), (7, 1), (3, 3), (4, 4), (6, 6), (None, None)} <= got
