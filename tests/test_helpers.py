@@ -149,6 +149,26 @@ def test_exact_quantiles_with_mostly_equal_values(spark):
     assert np.allclose(list(got), np.quantile(values, [q for _, q in qs]))
 
 
+def test_medians_of_odd_columns_match_numpy(spark):
+    from fleetfeat.operators.stats import exact_medians
+    rng, nan = np.random.default_rng(5), float("nan")
+    columns = {"even": rng.normal(size=1000), "few": rng.integers(-1, 2, 1000), "gaps": np.where(rng.random(1000) < 0.3, nan, rng.normal(size=1000)),
+               "apart": np.repeat([-7.0, 9.0], 500), "wide": rng.lognormal(0, 50, 1000), "empty": np.full(1000, nan)}
+    rows = [tuple(None if k % 3 == 0 and np.isnan(v) else float(v) for v in row) for k, row in enumerate(zip(*columns.values()))]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(5)
+    assert exact_medians(df, [*columns]) == {c: np.nanmedian(v) for c, v in columns.items() if c != "empty"}
+    assert exact_medians(df.limit(0), [*columns]) == {}
+
+
+def test_medians_sort_only_values_near_them(spark, monkeypatch):
+    from fleetfeat.operators import stats
+    seen, quantiles = [], stats.exact_quantiles
+    monkeypatch.setattr(stats, "exact_quantiles", lambda df, *rest: seen.append(df) or quantiles(df, *rest))
+    df = spark.range(1, 20_002).select((F.col("id") / 7).alias("v"))
+    assert stats.exact_medians(df, ["v"]) == {"v": 10_001 / 7}
+    assert seen[0].count() == 20_001 and seen[0].distinct().count() < 200
+
+
 def test_queries_without_words_find_nothing(spark):
     from fleetfeat.operators.bm25 import bm25_index, bm25_topk
     chunks = spark.createDataFrame([(1, "pump leaks"), (2, "pump runs"), (3, "belt")], "c long, text string")
